@@ -142,9 +142,10 @@ class BreakdownJob:
     Outputs share the same document scan and parse within a query plan.
     """
 
-    def __init__(self, index: DataFrame, filing_docs: DataFrame):
-        self.docs = annual_documents(index, filing_docs)
-        self.located = locate_tables(self.docs, filing_docs)
+    def __init__(self, index: DataFrame, filing_docs: DataFrame, stage=None):
+        stage = stage or (lambda name, df: df)
+        self.docs = stage("annual_documents", annual_documents(index, filing_docs))
+        self.located = stage("located_tables", locate_tables(self.docs, filing_docs))
         self.row_values = breakdown_row_values(self.located)
 
     def table_location(self) -> DataFrame:

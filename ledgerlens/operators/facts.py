@@ -38,16 +38,23 @@ PICK_COLUMNS = ["value", "unit", "end_date", "filed_date", "src_pos"]
 def fact_rows(status: DataFrame, as_of: Column, years_back: int) -> DataFrame:
     """Financial rows of the companies whose facts status has no failure."""
     cutoff = F.date_sub(as_of, 365 * years_back)
-    ok = status.filter("reason is null")
-    tags = ok.select("cik", F.explode("tags").alias("t"))
-    recs = tags.select("cik", "t", F.posexplode("t.records").alias("src_pos", "r"))
+    # Exploding a conditional array instead of filtering keeps the optimizer
+    # from pushing the status test below the parse, which would re-parse
+    # each document once per reference.
+    ok_tags = F.when(F.col("reason").isNull(), F.col("tags"))
+    tags = status.select("cik", F.explode(ok_tags).alias("t")).select("cik", "t.*")
+    # Only the tag's scalar fields travel with each exploded record.
+    recs = tags.select(
+        "cik", "metric", "metric_name", "metric_pos", "priority", "unit",
+        F.posexplode("records").alias("src_pos", "r"),
+    )
     recs = recs.withColumn("filed_date", parse_iso_date("r.filed")).filter(F.col("filed_date") > cutoff)
     return recs.select(
         "cik",
-        F.col("t.metric").alias("metric"),
-        F.col("t.metric_name").alias("metric_name"),
+        "metric",
+        "metric_name",
         F.col("r.val").alias("value"),
-        F.col("t.unit").alias("unit"),
+        "unit",
         F.col("r.fy").alias("fiscal_year"),
         F.col("r.fp").alias("fiscal_period"),
         F.col("r.form").alias("form"),
@@ -55,9 +62,9 @@ def fact_rows(status: DataFrame, as_of: Column, years_back: int) -> DataFrame:
         parse_iso_date("r.end").alias("end_date"),
         F.col("r.frame").alias("frame"),
         F.col("r.accn").alias("accession_number"),
-        F.col("t.metric_pos").cast("int").alias("metric_pos"),
+        F.col("metric_pos").cast("int").alias("metric_pos"),
         F.col("src_pos").cast("int").alias("src_pos"),
-        F.col("t.priority").cast("int").alias("priority"),
+        F.col("priority").cast("int").alias("priority"),
     )
 
 

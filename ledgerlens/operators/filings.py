@@ -26,22 +26,39 @@ INDEX_COLUMNS = [
 ]
 
 
+RECENT = ["form", "filingDate", "accessionNumber", "primaryDocument", "reportDate"]
+
+
+def explode_recent(df: DataFrame, *keep: str, when: Column | None = None) -> DataFrame:
+    """One row per position of ``recent.form``, with the element of every
+    parallel array at that position (null where an array is absent or too
+    short). The arrays are zipped first, so each output row carries only its
+    own elements, never the whole arrays."""
+    empty = F.array().cast("array<string>")
+    zipped = F.arrays_zip(*[F.coalesce(F.col(f"recent.{a}"), empty).alias(a) for a in RECENT])
+    if when is not None:
+        # A conditional array, not a filter: see ``facts.fact_rows``.
+        zipped = F.when(when, zipped)
+    rows = df.select(*keep, F.size("recent.form").alias("_n"), F.posexplode(zipped).alias("src_pos", "e"))
+    return rows.filter(F.col("src_pos") < F.col("_n")).select(*keep, "src_pos", "e.*").drop("_n")
+
+
 def _at(name: str) -> Column:
-    return F.get(F.col(f"recent.{name}"), F.col("src_pos"))
+    return F.col(name)
 
 
 def filing_history(submission_docs: DataFrame) -> DataFrame:
     """One row per listed filing of every readable submissions file, of any
     form and date, with ``ragged`` set when a parallel array is shorter than
     ``form``."""
-    p = parse_submissions(submission_docs).filter("valid")
+    p = parse_submissions(submission_docs)
     n = F.size(F.col("recent.form"))
     ragged = (
         (F.coalesce(F.size("recent.filingDate"), F.lit(0)) < n)
         | (F.coalesce(F.size("recent.accessionNumber"), F.lit(0)) < n)
         | (F.coalesce(F.size("recent.primaryDocument"), F.lit(0)) < n)
     )
-    rows = p.select("cik", "recent", ragged.alias("ragged"), F.posexplode("recent.form").alias("src_pos", "form"))
+    rows = explode_recent(p.withColumn("ragged", ragged), "cik", "ragged", when=F.col("valid"))
     return rows.select(
         "cik",
         F.col("src_pos").cast("int").alias("src_pos"),
@@ -58,8 +75,7 @@ def filing_history(submission_docs: DataFrame) -> DataFrame:
 def index_rows(status: DataFrame, as_of: Column, years_back: int) -> DataFrame:
     """Filing index rows of the companies whose status has no failure."""
     cutoff = F.date_sub(as_of, 365 * years_back)
-    ok = status.filter("reason is null")
-    rows = ok.select("cik", "recent", F.posexplode("recent.form").alias("src_pos", "form"))
+    rows = explode_recent(status, "cik", when=F.col("reason").isNull())
     rows = rows.filter(F.col("form").isin(config.INDEX_FORMS)).withColumn(
         "filing_date", parse_iso_date(_at("filingDate"))
     )

@@ -16,14 +16,28 @@ from ledgerlens.operators import companies as co
 from ledgerlens.operators import facts as fa
 from ledgerlens.operators import filings as fi
 from ledgerlens.operators import quality as qa
-from ledgerlens.session import as_of_column
+from ledgerlens.session import as_of_column, shared_dir
 from ledgerlens.sources import documents as docs
 from ledgerlens.sources.landed import Landed
 from ledgerlens.sources.landed import current_landings as _current_landings
 
 
+MATERIALIZE_CONF = "ledgerlens.materialize"
+
+SUBS_STATUS_COLUMNS = ["cik", "file_name", "landed_at", "reason", "error", "n_filings"]
+FACTS_STATUS_COLUMNS = ["cik", "file_name", "landed_at", "reason", "error", "n_facts", "annual_metrics"]
+
+
 class Inputs:
-    """Shared, lazily built intermediate tables of one run."""
+    """Shared intermediate tables of one run.
+
+    The filing index, the financial table and the per-company statuses feed
+    many checks. They are written once per run to shared storage (see
+    ``session.shared_dir``) and read back, so each document is parsed once,
+    later stages start from columnar files, and the lineage is cut. Set the
+    session conf ``ledgerlens.materialize`` to ``false`` to keep everything
+    in one lazy plan instead.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=None, years_back: int = config.DEFAULT_YEARS_BACK):
         self.spark = spark
@@ -31,17 +45,35 @@ class Inputs:
         self.as_of = as_of_column(spark, as_of)
         self.years_back = years_back
         self._cache: dict = {}
+        self.materialize = spark.conf.get(MATERIALIZE_CONF, "true").lower() != "false"
+        self._dir = None
 
     def _memo(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
         return self._cache[key]
 
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once for this run and read it back."""
+        if not self.materialize:
+            return df
+        if self._dir is None:
+            self._dir = shared_dir(self.spark, "stage")
+        path = f"{self._dir}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def filing(self):
         """(filing index, submissions status per company)."""
-        return self._memo(
-            "filing", lambda: fi.filing_index_with_status(self.landed.submission_docs, self.as_of, self.years_back)
-        )
+
+        def build():
+            rows, status = fi.filing_index_with_status(self.landed.submission_docs, self.as_of, self.years_back)
+            return (
+                self._stage("filing_index", rows),
+                self._stage("submissions_status", status.select(*SUBS_STATUS_COLUMNS)),
+            )
+
+        return self._memo("filing", build)
 
     @property
     def index(self) -> DataFrame:
@@ -52,9 +84,14 @@ class Inputs:
         return self.filing()[1]
 
     def facts_with_status(self):
-        return self._memo(
-            "facts", lambda: fa.financial_facts_with_status(self.landed.fact_docs, self.as_of, self.years_back)
-        )
+        def build():
+            rows, status = fa.financial_facts_with_status(self.landed.fact_docs, self.as_of, self.years_back)
+            return (
+                self._stage("financial", rows),
+                self._stage("facts_status", status.select(*FACTS_STATUS_COLUMNS)),
+            )
+
+        return self._memo("facts", build)
 
     @property
     def facts(self) -> DataFrame:
@@ -66,7 +103,9 @@ class Inputs:
 
     @property
     def breakdown(self) -> bd.BreakdownJob:
-        return self._memo("breakdown", lambda: bd.BreakdownJob(self.index, self.landed.filing_docs))
+        return self._memo(
+            "breakdown", lambda: bd.BreakdownJob(self.index, self.landed.filing_docs, stage=self._stage)
+        )
 
     def revenue(self) -> DataFrame:
         return fa.value_per_year(self.facts, "first").filter(F.col("metric") == "revenue")

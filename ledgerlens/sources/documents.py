@@ -226,8 +226,18 @@ def facts_status(parsed: DataFrame, as_of: Column, years_back: int, fallback: bo
     the cash-flow checks.
     """
     cutoff = F.date_sub(as_of, 365 * years_back)
-    tags = tracked_units(F.col("usgaap"))
-    row_tags = tracked_units(F.col("usgaap"), True) if fallback else tags
+    # Build the tag arrays once as columns; the checks below reference them.
+    parsed = parsed.select(
+        "cik",
+        "file_name",
+        "landed_at",
+        "valid",
+        "error",
+        tracked_units(F.col("usgaap")).alias("_tags"),
+        (tracked_units(F.col("usgaap"), True) if fallback else F.lit(None)).alias("_row_tags"),
+    )
+    tags = F.col("_tags")
+    row_tags = F.col("_row_tags") if fallback else tags
 
     def recs(t: Column) -> Column:
         return F.coalesce(t["records"], F.array().cast(f"array<{schemas.FACT_RECORD.simpleString()}>"))

@@ -11,10 +11,10 @@ import datetime as _dt
 
 # Look-back anchor. A run is reproducible only with a fixed anchor date, so the
 # jobs default to the reporting date of the landed snapshot; pass ``as_of`` (or
-# set the session conf ``ledgerlens.asOf``) to move it.
+# set the session conf ``spark.ledgerlens.asOf``) to move it.
 DEFAULT_AS_OF = _dt.date(2026, 6, 30)
 DEFAULT_YEARS_BACK = 5
-AS_OF_CONF = "ledgerlens.asOf"
+AS_OF_CONF = "spark.ledgerlens.asOf"
 
 # Tolerances in percent: balance sheet, cash flow, breakdown reconciliation.
 BALANCE_TOLERANCE = 1

@@ -2,7 +2,7 @@
 
 Every function takes ``(spark, data_dir)`` plus keyword parameters and
 returns a lazy DataFrame. ``as_of`` defaults to the session conf
-``ledgerlens.asOf`` or the configured reporting date; ``years_back`` to 5.
+``spark.ledgerlens.asOf`` or the configured reporting date; ``years_back`` to 5.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ledgerlens.sources.landed import Landed
 from ledgerlens.sources.landed import current_landings as _current_landings
 
 
-MATERIALIZE_CONF = "ledgerlens.materialize"
+MATERIALIZE_CONF = "spark.ledgerlens.materialize"
 
 SUBS_STATUS_COLUMNS = ["cik", "file_name", "landed_at", "reason", "error", "n_filings"]
 FACTS_STATUS_COLUMNS = ["cik", "file_name", "landed_at", "reason", "error", "n_facts", "annual_metrics"]
@@ -35,7 +35,7 @@ class Inputs:
     many checks. They are written once per run to shared storage (see
     ``session.shared_dir``) and read back, so each document is parsed once,
     later stages start from columnar files, and the lineage is cut. Set the
-    session conf ``ledgerlens.materialize`` to ``false`` to keep everything
+    session conf ``spark.ledgerlens.materialize`` to ``false`` to keep everything
     in one lazy plan instead.
     """
 

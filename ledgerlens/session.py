@@ -42,7 +42,7 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlens", extra:
 def as_of_column(spark: SparkSession, as_of=None) -> Column:
     """The look-back anchor as a DATE literal.
 
-    Explicit argument first, then the session conf ``ledgerlens.asOf``, then
+    Explicit argument first, then the session conf ``spark.ledgerlens.asOf``, then
     the configured default.
     """
     if as_of is None:
@@ -53,12 +53,12 @@ def as_of_column(spark: SparkSession, as_of=None) -> Column:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder on shared storage for this run's outputs or state.
 
-    Uses the session conf ``ledgerlens.outputDir`` if set, else the cluster's
+    Uses the session conf ``spark.ledgerlens.outputDir`` if set, else the cluster's
     ``spark.checkpoint.dir``, else the SQL warehouse folder. Never a
     machine-local temporary folder.
     """
     base = (
-        spark.conf.get("ledgerlens.outputDir", None)
+        spark.conf.get("spark.ledgerlens.outputDir", None)
         or spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
         or spark.conf.get("spark.sql.warehouse.dir")

@@ -56,6 +56,13 @@ def newer_landings(landings: DataFrame, applied: DataFrame) -> DataFrame:
     return j.filter(F.col("_applied").isNull() | (F.col("landed_at") > F.col("_applied"))).drop("_applied")
 
 
+def _staged(spark: SparkSession, path: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a version's intermediate result once and read it back, so the
+    documents are parsed once however often the result is used."""
+    files.write_parquet(df, f"{path}/_{name}")
+    return spark.read.parquet(f"{path}/_{name}")
+
+
 def _commit(spark: SparkSession, path: str, parts: dict[str, DataFrame]) -> None:
     for name, df in parts.items():
         files.write_parquet(df, f"{path}/{name}")
@@ -80,15 +87,14 @@ def refresh_filing_index(
     n, cur = committed_version(spark, state_dir)
     table = read_part(spark, cur, "table", INDEX_SCHEMA)
     applied = read_part(spark, cur, "applied", APPLIED_SCHEMA)
+    path = new_version(state_dir, n)
     newer = newer_landings(submission_docs, applied)
     rows, status = fi.filing_index_with_status(newer.drop("cik"), as_of, years_back)
-    rows = rows.join(newer.select("cik", "landed_at"), "cik")
-    changed = newer.select("cik")
+    status = _staged(spark, path, "status", status.select("file_name", "cik", "landed_at", "reason", "error"))
+    rows = _staged(spark, path, "rows", rows.join(status.select("cik", "landed_at"), "cik"))
+    changed = status.select("cik")
     table2 = table.join(changed, "cik", "left_anti").unionByName(rows.select(*INDEX_SCHEMA_COLS))
-    applied2 = applied.join(newer.select("file_name"), "file_name", "left_anti").unionByName(
-        status.select("file_name", "cik", "landed_at", "reason", "error")
-    )
-    path = new_version(state_dir, n)
+    applied2 = applied.join(status.select("file_name"), "file_name", "left_anti").unionByName(status)
     _commit(spark, path, {"table": table2, "applied": applied2})
     return read_part(spark, path, "table", INDEX_SCHEMA)
 
@@ -121,19 +127,21 @@ def refresh_financial_facts(
     n, cur = committed_version(spark, state_dir)
     table = read_part(spark, cur, "table", FACTS_SCHEMA)
     applied = read_part(spark, cur, "applied", FACTS_APPLIED_SCHEMA)
+    path = new_version(state_dir, n)
     newer = newer_landings(fact_docs, applied)
     rows, status = fa.financial_facts_with_status(newer.drop("cik"), as_of, years_back)
-    rows = rows.join(newer.select("cik", "landed_at"), "cik")
-    changed = newer.select("cik")
+    status = _staged(
+        spark, path, "status", status.select("file_name", "cik", "landed_at", "reason", "error", "annual_metrics")
+    )
+    rows = _staged(spark, path, "rows", rows.join(status.select("cik", "landed_at"), "cik"))
+    changed = status.select("cik")
     table2 = table.join(changed, "cik", "left_anti").unionByName(rows.select(*FACTS_SCHEMA_COLS))
-    status = status.select("file_name", "cik", "landed_at", "reason", "error", "annual_metrics")
-    applied2 = applied.join(newer.select("file_name"), "file_name", "left_anti").unionByName(status)
+    applied2 = applied.join(status.select("file_name"), "file_name", "left_anti").unionByName(status)
     parts = {"table": table2, "applied": applied2}
     if with_report:
         report = read_part(spark, cur, "report", REPORT_SCHEMA)
-        fresh = qa.quality_report(rows.drop("landed_at"), status)
+        fresh = qa.quality_report(rows.drop("landed_at", "priority"), status)
         parts["report"] = report.join(changed, "cik", "left_anti").unionByName(fresh)
-    path = new_version(state_dir, n)
     _commit(spark, path, parts)
     return read_part(spark, path, "table", FACTS_SCHEMA)
 
@@ -172,23 +180,28 @@ def refresh_breakdowns(
     out = read_part(spark, cur, "breakdowns", BREAKDOWN_SCHEMA)
     missing = read_part(spark, cur, "missing", MISSING_SCHEMA)
 
+    path = new_version(state_dir, n)
     newer = newer_landings(submission_docs, applied)
     rows, status = fi.filing_index_with_status(newer.drop("cik"), as_of, years_back)
-    rows = rows.join(newer.select("cik", "landed_at"), "cik")
-    changed = newer.select("cik")
+    status = _staged(spark, path, "status", status.select("file_name", "cik", "landed_at", "reason", "error"))
+    rows = _staged(spark, path, "rows", rows.join(status.select("cik", "landed_at"), "cik"))
+    changed = status.select("cik")
     index2 = index.join(changed, "cik", "left_anti").unionByName(rows.select(*INDEX_SCHEMA_COLS))
-    applied2 = applied.join(newer.select("file_name"), "file_name", "left_anti").unionByName(
-        status.select("file_name", "cik", "landed_at", "reason", "error")
-    )
+    applied2 = applied.join(status.select("file_name"), "file_name", "left_anti").unionByName(status)
 
     incoming = latest_per_key(
         filing_docs.filter(F.col("doc_path").rlike(DOC_PATH_PATTERN)).select(*[c.split()[0] for c in DOCS_SCHEMA.split(", ")]),
         "doc_path",
     )
     kept = docs.select("doc_path", F.col("landed_at").alias("_kept"))
-    fresh_docs = incoming.join(kept, "doc_path", "left").filter(
-        F.col("_kept").isNull() | (F.col("landed_at") > F.col("_kept"))
-    ).drop("_kept")
+    fresh_docs = _staged(
+        spark,
+        path,
+        "docs",
+        incoming.join(kept, "doc_path", "left")
+        .filter(F.col("_kept").isNull() | (F.col("landed_at") > F.col("_kept")))
+        .drop("_kept"),
+    )
     docs2 = docs.join(fresh_docs.select("doc_path"), "doc_path", "left_anti").unionByName(fresh_docs)
 
     annual2 = fi.annual_filings(index2.drop("landed_at"))
@@ -200,13 +213,14 @@ def refresh_breakdowns(
     drop_urls = touched.unionByName(stale).distinct()
 
     job = bd.BreakdownJob(
-        index2.drop("landed_at").join(touched, "filing_url", "left_semi"), docs2
+        index2.drop("landed_at").join(touched, "filing_url", "left_semi"),
+        docs2,
+        stage=lambda name, df: _staged(spark, path, name, df),
     )
     out2 = out.join(drop_urls, "filing_url", "left_anti").unionByName(job.breakdowns())
     missing2 = missing.join(drop_urls.withColumnRenamed("filing_url", "url"), "url", "left_anti").unionByName(
         job.missing_reports()
     )
-    path = new_version(state_dir, n)
     _commit(
         spark,
         path,

@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 from ledgerlens import config
 from ledgerlens.plans import incremental as inc
 from ledgerlens.session import as_of_column, shared_dir
+from ledgerlens.sinks import files
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream over one landed table (a Parquet file or folder)."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    base = data_dir.rstrip("/")
+    path = f"{base}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    if files.is_dir(spark, path):
+        return reader.parquet(path)
+    # A table stored as a single file: watch its folder for that file name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def _run(stream: DataFrame, state_dir: str, apply) -> None:

@@ -15,6 +15,7 @@ SQL_FILES = {
     "landing_manifest": "operators/landing_manifest.sql",
     "current_landings": "sources/landing_counts.sql",
     "filing_index": "operators/filing_index.sql",
+    "financial_facts": "operators/financial_facts.sql",
 }
 
 

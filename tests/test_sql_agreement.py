@@ -19,6 +19,10 @@ def _duck(data_dir):
     return con
 
 
+def _key(row):
+    return tuple((v is None, v if v is not None else 0) for v in row)
+
+
 def _norm(v):
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
@@ -30,9 +34,9 @@ def _norm(v):
 def test_job_matches_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
     df = getattr(jobs, name)(spark, data_dir)
-    got = sorted(tuple(_norm(v) for v in r) for r in df.collect())
+    got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     con = _duck(data_dir)
     res = con.execute(oracles.all_sql()[name])
     assert [d[0] for d in res.description] == df.columns
-    want = sorted(tuple(_norm(v) for v in r) for r in res.fetchall())
+    want = sorted((tuple(_norm(v) for v in r) for r in res.fetchall()), key=_key)
     assert got == want

@@ -19,5 +19,16 @@ SQL_FILES = {
 }
 
 
+# Statements that read the financial table as a view named ``financial``.
+ON_FINANCIAL = {
+    "balance_sheet_check": "operators/balance_check.sql",
+}
+
+
 def all_sql() -> dict[str, str]:
-    return {name: (_HERE / rel).read_text() for name, rel in SQL_FILES.items()}
+    out = {name: (_HERE / rel).read_text() for name, rel in SQL_FILES.items()}
+    facts = out["financial_facts"]
+    for name, rel in ON_FINANCIAL.items():
+        body = (_HERE / rel).read_text()
+        out[name] = f"WITH financial AS (\n{facts}\n)\nSELECT * FROM (\n{body}\n)"
+    return out

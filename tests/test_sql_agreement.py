@@ -30,7 +30,7 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(oracles.SQL_FILES))
+@pytest.mark.parametrize("name", sorted(oracles.all_sql()))
 def test_job_matches_sql(spark, data_root, scale, name):
     data_dir = os.path.join(data_root, scale)
     df = getattr(jobs, name)(spark, data_dir)

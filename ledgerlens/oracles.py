@@ -23,6 +23,12 @@ SQL_FILES = {
 ON_FINANCIAL = {
     "balance_sheet_check": "operators/balance_check.sql",
 }
+# Statements over the financial view that hold several tables, told apart by
+# a leading column: (file, column, value) per job.
+PICKED = {
+    "first_value_per_year": ("operators/value_picks.sql", "pick", "first"),
+    "latest_filed_value_per_year": ("operators/value_picks.sql", "pick", "latest_filed"),
+}
 
 
 def all_sql() -> dict[str, str]:
@@ -31,4 +37,13 @@ def all_sql() -> dict[str, str]:
     for name, rel in ON_FINANCIAL.items():
         body = (_HERE / rel).read_text()
         out[name] = f"WITH financial AS (\n{facts}\n)\nSELECT * FROM (\n{body}\n)"
+    for name, (rel, col, value) in PICKED.items():
+        body = (_HERE / rel).read_text()
+        out[name] = (
+            f"WITH financial AS (\n{facts}\n)\n"
+            f"SELECT * EXCLUDE ({col}) FROM (\n{body}\n) WHERE {col} = '{value}'"
+        )
+    out["unbalanced_balance_sheets"] = (
+        "SELECT * EXCLUDE (status, message) FROM (\n" + out["balance_sheet_check"] + "\n) WHERE status = 'failed'"
+    )
     return out

@@ -267,7 +267,7 @@ def breakdown_sums(
         b = b.filter(~F.lower(F.trim(F.col("name"))).startswith("total"))
     value = F.col("value").cast(config.SUM_AMOUNT)
     if amount_scale != 1:
-        value = (F.col("value") * F.lit(amount_scale).cast("decimal(20,0)")).cast(config.SUM_AMOUNT)
+        value = (F.col("value") * F.lit(str(amount_scale)).cast("decimal(20,6)")).cast(config.SUM_AMOUNT)
     keys = ["cik", "kind", by] + (["filing_date"] if by != "filing_date" else [])
     sums = b.groupBy(*keys, "year").agg(
         F.sum(value).cast(config.SUM_AMOUNT).alias("breakdown_total"), F.count(F.lit(1)).alias("n_rows")

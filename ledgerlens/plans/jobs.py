@@ -18,7 +18,7 @@ from ledgerlens.operators import filings as fi
 from ledgerlens.operators import quality as qa
 from ledgerlens.session import as_of_column, shared_dir
 from ledgerlens.sources import documents as docs
-from ledgerlens.sources.landed import Landed
+from ledgerlens.sources.landed import Landed, LandedOf
 from ledgerlens.sources.landed import current_landings as _current_landings
 
 
@@ -48,6 +48,17 @@ class Inputs:
         self.materialize = spark.conf.get(MATERIALIZE_CONF, "true").lower() != "false"
         self._dir = None
 
+    def only(self, companies: DataFrame) -> Inputs:
+        """Read the submissions and facts of these ``companies(cik)`` alone: others are dropped before parsing."""
+        self.landed = LandedOf(self.spark, self.landed.base_dir, companies)
+        return self
+
+    def only_requested(self) -> Inputs:
+        """Read only the companies that requested tickers resolve to."""
+        winners = co.ticker_winners(self.landed.ticker_directory)
+        requested = co.requested_tickers(self.landed.ticker_requests)
+        return self.only(winners.join(requested, "ticker", "left_semi").select("cik"))
+
     def _memo(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()

@@ -1,17 +1,14 @@
 """Declared schemas of the landed JSON documents.
 
 Bodies are parsed with ``from_json`` against these schemas: only the fields the
-jobs read are materialized, and a body that is not a JSON object of this shape
-sets ``_corrupt_record`` instead of failing the job.
+jobs read are materialized. Values whose type varies between files are read as
+text and cast where they are used.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
 _S = T.StringType()
 
 RECENT_FIELDS = ["accessionNumber", "filingDate", "reportDate", "form", "primaryDocument"]
@@ -29,7 +26,6 @@ SUBMISSIONS = T.StructType(
                 ]
             ),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -37,8 +33,8 @@ FACT_RECORD = T.StructType(
     [
         T.StructField("end", _S),
         T.StructField("filed", _S),
-        T.StructField("val", T.DecimalType(28, 6)),
-        T.StructField("fy", T.IntegerType()),
+        T.StructField("val", _S),
+        T.StructField("fy", _S),
         T.StructField("fp", _S),
         T.StructField("form", _S),
         T.StructField("frame", _S),
@@ -56,6 +52,5 @@ COMPANY_FACTS = T.StructType(
             "facts",
             T.StructType([T.StructField("us-gaap", T.MapType(_S, FACT_TAG))]),
         ),
-        T.StructField(CORRUPT, _S),
     ]
 )

@@ -13,8 +13,7 @@ from ledgerlens import config
 #  - UTC session time zone: landing times are UTC instants.
 #  - AQE: joins whose sides turn out small at run time are broadcast, others
 #    stay sort-merge; skewed partitions are split; shuffle partitions coalesce.
-#  - LAST_WIN map keys: a JSON object with a repeated key keeps the last value,
-#    as JSON readers usually do, instead of failing the task.
+#  - LAST_WIN map keys: a repeated key never fails the task.
 #  - small Arrow batches: one HTML document can be large, so the HTML job
 #    hands Python a few hundred documents at a time.
 RECOMMENDED_CONF = {

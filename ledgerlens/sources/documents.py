@@ -10,14 +10,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens import config, schemas
 from ledgerlens.functions import parse_iso_date
 from ledgerlens.sources.landed import current_company_files
 
 
-def _valid(parsed: Column) -> Column:
-    return parsed[schemas.CORRUPT].isNull()
+def read_object(body: Column, schema: T.StructType) -> Column:
+    """The JSON object that ``body`` consists of; null if it is anything else.
+
+    Read as the only element of a list: blank text gives an empty list, and text
+    behind the object breaks it. Fields of an unexpected type are null.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), T.ArrayType(schema))
+    return F.get(F.filter(F.array(parsed), lambda p: F.size(p) == 1), F.lit(0))[0]
+
+
+def typed_record(record: Column) -> Column:
+    """A fact record with its value as a number and its fiscal year as a whole one, or null where they are not."""
+    cast = {"val": "decimal(28,6)", "fy": "decimal(12,2)"}
+    fields = [record[f].try_cast(cast[f]) if f in cast else record[f] for f in schemas.FACT_RECORD.names]
+    year = schemas.FACT_RECORD.names.index("fy")
+    fields[year] = fields[year].try_cast("int")
+    return F.struct(*[value.alias(name) for name, value in zip(schemas.FACT_RECORD.names, fields)])
 
 
 def parse_submissions(submission_docs: DataFrame) -> DataFrame:
@@ -27,14 +43,14 @@ def parse_submissions(submission_docs: DataFrame) -> DataFrame:
     arrays), error (null when the body is a readable JSON object).
     """
     cur = current_company_files(submission_docs)
-    parsed = F.from_json("body", schemas.SUBMISSIONS, schemas.JSON_OPTIONS)
+    parsed = read_object(F.col("body"), schemas.SUBMISSIONS)
     return (
         cur.select("cik", "file_name", "landed_at", parsed.alias("doc"))
         .select(
             "cik",
             "file_name",
             "landed_at",
-            _valid(F.col("doc")).alias("valid"),
+            F.col("doc").isNotNull().alias("valid"),
             F.col("doc.filings.recent").alias("recent"),
         )
         .withColumn(
@@ -127,14 +143,14 @@ def parse_facts(fact_docs: DataFrame) -> DataFrame:
     error.
     """
     cur = current_company_files(fact_docs)
-    parsed = F.from_json("body", schemas.COMPANY_FACTS, schemas.JSON_OPTIONS)
+    parsed = read_object(F.col("body"), schemas.COMPANY_FACTS)
     return (
         cur.select("cik", "file_name", "landed_at", parsed.alias("doc"))
         .select(
             "cik",
             "file_name",
             "landed_at",
-            _valid(F.col("doc")).alias("valid"),
+            F.col("doc").isNotNull().alias("valid"),
             F.col("doc.facts").getField("us-gaap").alias("usgaap"),
         )
         .withColumn(
@@ -209,7 +225,7 @@ def tracked_units(usgaap: Column, fallback: bool = False) -> Column:
             s["metric_pos"].alias("metric_pos"),
             s["priority"].alias("priority"),
             unit.alias("unit"),
-            F.try_element_at(units, unit).alias("records"),
+            F.transform(F.try_element_at(units, unit), typed_record).alias("records"),
         )
 
     return F.filter(F.transform(spec, pick), lambda t: t["unit"].isNotNull())
@@ -220,10 +236,10 @@ def facts_status(parsed: DataFrame, as_of: Column, years_back: int, fallback: bo
 
     A company fails if its body is unreadable, a record of a chosen unit lacks
     ``end`` or ``filed`` or has an invalid one, or an in-window record lacks
-    ``val``; failures are judged on the live tags only, also when
-    ``fallback`` adds the alternate tags to the rows. Also derives ``annual_metrics``: the metrics having an in-window
-    record with fiscal period ``FY`` (null fiscal years included), which gate
-    the cash-flow checks.
+    ``val``. ``fallback`` adds the alternate tags, whose records are judged in
+    the same way. Also derives ``annual_metrics``: the metrics having an
+    in-window record with fiscal period ``FY`` (null fiscal years included),
+    which gate the cash-flow checks.
     """
     cutoff = F.date_sub(as_of, 365 * years_back)
     # Build the tag arrays once as columns; the checks below reference them.
@@ -233,14 +249,12 @@ def facts_status(parsed: DataFrame, as_of: Column, years_back: int, fallback: bo
         "landed_at",
         "valid",
         "error",
-        tracked_units(F.col("usgaap")).alias("_tags"),
-        (tracked_units(F.col("usgaap"), True) if fallback else F.lit(None)).alias("_row_tags"),
+        tracked_units(F.col("usgaap"), fallback).alias("_tags"),
     )
     tags = F.col("_tags")
-    row_tags = F.col("_row_tags") if fallback else tags
 
     def recs(t: Column) -> Column:
-        return F.coalesce(t["records"], F.array().cast(f"array<{schemas.FACT_RECORD.simpleString()}>"))
+        return F.coalesce(t["records"], F.filter(t["records"], lambda _: F.lit(False)))
 
     def filed_in(r: Column) -> Column:
         return parse_iso_date(r["filed"]) > cutoff
@@ -283,7 +297,7 @@ def facts_status(parsed: DataFrame, as_of: Column, years_back: int, fallback: bo
         "cik",
         "file_name",
         "landed_at",
-        F.when(F.col("valid"), row_tags).alias("tags"),
+        F.when(F.col("valid"), tags).alias("tags"),
         reason.alias("reason"),
         error.alias("error"),
         F.when(reason.isNull(), F.coalesce(n_rows, F.lit(0))).cast("bigint").alias("n_facts"),

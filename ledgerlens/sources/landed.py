@@ -57,6 +57,25 @@ class Landed:
         return self.table("filing_docs")
 
 
+@dataclass
+class LandedOf(Landed):
+    """The landed tables with the company files of some companies only."""
+
+    companies: DataFrame
+
+    def _own(self, docs: DataFrame) -> DataFrame:
+        own = self.companies.where("cik is not null").distinct()
+        return docs.withColumn("cik", cik_from_file_name("file_name")).join(own, "cik", "left_semi").select(*docs.columns)
+
+    @property
+    def submission_docs(self) -> DataFrame:
+        return self._own(self.table("submission_docs"))
+
+    @property
+    def fact_docs(self) -> DataFrame:
+        return self._own(self.table("fact_docs"))
+
+
 def latest_per_key(df: DataFrame, key: str, ts: str = "landed_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``ts``.
 

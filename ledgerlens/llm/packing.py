@@ -24,7 +24,7 @@ SEQUENCE = 4096
 END_OF_DOCUMENT = 2
 DIMENSIONS = 4
 BITS = 15  # of the Hilbert key for each dimension
-REMEMBERED = 600_000  # words whose tokens a Python worker keeps
+REMEMBERED = 400_000  # words in each of the two generations whose tokens a Python worker keeps
 TEXTS_AT_ONCE = 500
 MARKS = {b",", b".", b"!", b"|"}
 CASE_DIFFERS = {"\u03a3", "\u0130"}  # letters that Python's lower() treats by context or spells in two characters
@@ -83,7 +83,8 @@ class WordTokens:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.kept: dict[bytes, bytes] = {}
+        self.kept: dict[bytes, bytes] = {}  # words met since the last change of generations
+        self.older: dict[bytes, bytes] = {}  # those met before; a word that comes again moves on
         ends = [i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith("</w>")]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, dtype=bool)
         self.ends_word[ends] = True
@@ -103,9 +104,10 @@ class WordTokens:
         return found
 
     def _learn(self, words: set[bytes]) -> None:
-        kept = self.kept
-        if len(kept) > REMEMBERED:
-            kept.clear()
+        if len(self.kept) > REMEMBERED:
+            self.older, self.kept = self.kept, {}
+        kept, older = self.kept, self.older
+        kept.update((word, older[word]) for word in words if word in older)
         # Most words are letters, with or without a mark behind them. In lower case many are the same.
         letters: dict[bytes, tuple[bytes, bytes]] = {}
         other = [m for m in MARKS if m not in kept]

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 LANES = 8  # words of more than 8 lanes of 8 bytes are hashed one by one
 
 _SPACE = np.zeros(256, dtype=bool)

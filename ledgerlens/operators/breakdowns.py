@@ -3,8 +3,8 @@ and their reconciliation with reported revenue.
 
 Plan, per run:
 
-1. Current landing time per document path, from the (path, time, has-html)
-   columns only; joined with the annual filings of the index (small tables).
+1. Current landing time per document, from the path and time columns only;
+   joined with the annual filings of the index (small tables).
 2. The documents themselves are semi-joined on (path, landing time): AQE
    broadcasts the wanted keys when they are small, so stale landings and
    documents no filing refers to are dropped where they are read, without
@@ -50,21 +50,24 @@ VALIDATION_COLUMNS = [
 ]
 
 
-def annual_documents(index: DataFrame, filing_docs: DataFrame) -> DataFrame:
-    """Annual filings with their current document's landing state.
+def _document_url() -> Column:
+    return F.concat(F.lit(config.ARCHIVES_PREFIX), F.col("doc_path"))
+
 
-    Columns: cik, form, filing_date, filing_url, doc_path, landed_at (null when
-    never landed), has_html.
+def document_landings(filing_docs: DataFrame) -> DataFrame:
+    """``(filing_url, landed_at)``: the current landing of each filing document.
+
+    Only paths and times are read.
     """
-    keys = (
-        filing_docs.filter(F.col("doc_path").rlike(DOC_PATH_PATTERN))
-        .select("doc_path", "landed_at", F.col("html").isNotNull().alias("has_html"))
-        .groupBy("doc_path")
-        .agg(F.max("landed_at").alias("landed_at"), F.max_by("has_html", "landed_at").alias("has_html"))
-    )
-    ann = annual_filings(index).select("cik", "form", "filing_date", "filing_url", "doc_path")
-    out = ann.join(keys, "doc_path", "left")
-    return out.withColumn("has_html", F.coalesce("has_html", F.lit(False)))
+    named = filing_docs.filter(F.col("doc_path").rlike(DOC_PATH_PATTERN))
+    return named.groupBy(_document_url().alias("filing_url")).agg(F.max("landed_at").alias("landed_at"))
+
+
+def annual_documents(index: DataFrame, filing_docs: DataFrame) -> DataFrame:
+    """``(cik, form, filing_date, filing_url, landed_at)`` of the annual filings;
+    ``landed_at`` is null when the document never landed."""
+    annual = annual_filings(index).select("cik", "form", "filing_date", "filing_url")
+    return annual.join(document_landings(filing_docs), "filing_url", "left")
 
 
 def _ship_code() -> None:
@@ -77,13 +80,12 @@ def _ship_code() -> None:
 
 
 def locate_tables(docs: DataFrame, filing_docs: DataFrame) -> DataFrame:
-    """Located breakdown tables per (filing_url, kind) of the annual documents
-    with html: located, source_section, table_pos, grid, parse_error."""
-    wanted = docs.filter("has_html").select("doc_path", "landed_at", "filing_url").dropDuplicates(["doc_path"])
-    html = filing_docs.join(wanted.select("doc_path", "landed_at"), ["doc_path", "landed_at"], "left_semi")
-    html = html.filter(F.col("html").isNotNull()).select(
-        F.concat(F.lit(config.ARCHIVES_PREFIX), F.col("doc_path")).alias("filing_url"), "html"
-    )
+    """Located breakdown tables per (filing_url, kind) of the landings in
+    ``docs(filing_url, landed_at)``: located, source_section, table_pos, grid,
+    parse_error. A document without html gives one row without a kind."""
+    wanted = docs.select("filing_url", "landed_at").filter("landed_at is not null")
+    html = filing_docs.select(_document_url().alias("filing_url"), "landed_at", "html")
+    html = html.join(wanted, ["filing_url", "landed_at"], "left_semi").select("filing_url", "html")
     _ship_code()
     located = html.mapInArrow(locate_batches, LOCATED_SCHEMA)
     # Exact repeats of a landing parse to the same rows; keep one.
@@ -137,15 +139,14 @@ def breakdown_row_values(located: DataFrame) -> DataFrame:
 
 
 class BreakdownJob:
-    """The breakdown job over one filing index and the landed documents.
-
-    Outputs share the same document scan and parse within a query plan.
-    """
-
-    def __init__(self, index: DataFrame, filing_docs: DataFrame, stage=None):
-        stage = stage or (lambda name, df: df)
-        self.docs = stage("annual_documents", annual_documents(index, filing_docs))
-        self.located = stage("located_tables", locate_tables(self.docs, filing_docs))
+    """Breakdown tables of annual filings (see ``annual_documents``) from the
+    tables located in their documents (see ``locate_tables``)."""
+
+    def __init__(self, docs: DataFrame, located: DataFrame):
+        empty = located.filter("kind is null").select("filing_url", F.lit(False).alias("has_html"))
+        has_html = F.coalesce("has_html", F.col("landed_at").isNotNull())
+        self.docs = docs.join(empty, "filing_url", "left").withColumn("has_html", has_html)
+        self.located = located.filter("kind is not null")
         self.row_values = breakdown_row_values(self.located)
 
     def table_location(self) -> DataFrame:
@@ -247,6 +248,15 @@ class BreakdownJob:
         )
 
 
+def breakdown_job(index: DataFrame, filing_docs: DataFrame, stage=lambda name, df: df) -> BreakdownJob:
+    """The breakdown job over a filing index and the landed documents.
+
+    ``stage`` may store the located tables, so documents are parsed once.
+    """
+    docs = stage("annual_documents", annual_documents(index, filing_docs))
+    return BreakdownJob(docs, stage("located_tables", locate_tables(docs, filing_docs)))
+
+
 def breakdown_sums(
     breakdowns: DataFrame,
     by: str = "filing_date",

@@ -68,9 +68,14 @@ def fact_rows(status: DataFrame, as_of: Column, years_back: int) -> DataFrame:
     )
 
 
-def financial_facts_with_status(fact_docs: DataFrame, as_of: Column, years_back: int, fallback: bool = False):
-    """(fact rows with ``priority``, per-company status)."""
-    status = facts_status(parse_facts(fact_docs), as_of, years_back, fallback)
+def financial_facts_with_status(
+    fact_docs: DataFrame, as_of: Column, years_back: int, fallback: bool = False, stage=lambda df: df
+):
+    """(fact rows with ``priority``, per-company status).
+
+    Both come from one table of parsed documents, which ``stage`` may store.
+    """
+    status = stage(facts_status(parse_facts(fact_docs), as_of, years_back, fallback))
     return fact_rows(status, as_of, years_back), status
 
 

@@ -94,9 +94,12 @@ def index_rows(status: DataFrame, as_of: Column, years_back: int) -> DataFrame:
     )
 
 
-def filing_index_with_status(submission_docs: DataFrame, as_of: Column, years_back: int):
-    """(index rows, per-company status) from the current submissions landings."""
-    status = submissions_status(parse_submissions(submission_docs), as_of, years_back)
+def filing_index_with_status(submission_docs: DataFrame, as_of: Column, years_back: int, stage=lambda df: df):
+    """(index rows, per-company status) from the current submissions landings.
+
+    Both come from one table of parsed documents, which ``stage`` may store.
+    """
+    status = stage(submissions_status(parse_submissions(submission_docs), as_of, years_back))
     return index_rows(status, as_of, years_back), status
 
 

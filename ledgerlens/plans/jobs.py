@@ -7,6 +7,8 @@ returns a lazy DataFrame. ``as_of`` defaults to the session conf
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,11 +80,11 @@ class Inputs:
         """(filing index, submissions status per company)."""
 
         def build():
-            rows, status = fi.filing_index_with_status(self.landed.submission_docs, self.as_of, self.years_back)
-            return (
-                self._stage("filing_index", rows),
-                self._stage("submissions_status", status.select(*SUBS_STATUS_COLUMNS)),
+            parsed = partial(self._stage, "submissions")
+            rows, status = fi.filing_index_with_status(
+                self.landed.submission_docs, self.as_of, self.years_back, stage=parsed
             )
+            return self._stage("filing_index", rows), status.select(*SUBS_STATUS_COLUMNS)
 
         return self._memo("filing", build)
 
@@ -96,11 +98,11 @@ class Inputs:
 
     def facts_with_status(self):
         def build():
-            rows, status = fa.financial_facts_with_status(self.landed.fact_docs, self.as_of, self.years_back)
-            return (
-                self._stage("financial", rows),
-                self._stage("facts_status", status.select(*FACTS_STATUS_COLUMNS)),
+            parsed = partial(self._stage, "company_facts")
+            rows, status = fa.financial_facts_with_status(
+                self.landed.fact_docs, self.as_of, self.years_back, stage=parsed
             )
+            return self._stage("financial", rows), status.select(*FACTS_STATUS_COLUMNS)
 
         return self._memo("facts", build)
 
@@ -115,7 +117,7 @@ class Inputs:
     @property
     def breakdown(self) -> bd.BreakdownJob:
         return self._memo(
-            "breakdown", lambda: bd.BreakdownJob(self.index, self.landed.filing_docs, stage=self._stage)
+            "breakdown", lambda: bd.breakdown_job(self.index, self.landed.filing_docs, stage=self._stage)
         )
 
     def revenue(self) -> DataFrame:

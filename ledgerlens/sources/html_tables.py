@@ -258,18 +258,13 @@ def locate_document(html: str) -> list[tuple]:
 
 
 def locate_batches(batches):
-    """``mapInArrow`` body: (filing_url, html) batches to located-table rows."""
+    """``mapInArrow`` body: (filing_url, html) batches to located-table rows.
+
+    One document at a time is held as Python objects, however many a batch has.
+    """
     for batch in batches:
-        urls = batch.column("filing_url").to_pylist()
-        htmls = batch.column("html").to_pylist()
-        cols = {name: [] for name in _ARROW_SCHEMA.names}
-        for url, html in zip(urls, htmls):
-            for kind, located, section, pos, grid, err in locate_document(html or ""):
-                cols["filing_url"].append(url)
-                cols["kind"].append(kind)
-                cols["located"].append(located)
-                cols["source_section"].append(section)
-                cols["table_pos"].append(pos)
-                cols["grid"].append(grid)
-                cols["parse_error"].append(err)
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+        for url, html in zip(batch.column("filing_url"), batch.column("html")):
+            html = html.as_py()
+            found = [(None,) * 6] if html is None else locate_document(html)
+            columns = [[url.as_py()] * len(found), *map(list, zip(*found))]
+            yield pa.RecordBatch.from_pydict(dict(zip(_ARROW_SCHEMA.names, columns)), schema=_ARROW_SCHEMA)

@@ -54,7 +54,7 @@ def filing_index_stream(spark: SparkSession, data_dir: str, as_of=None, state_di
         inc.refresh_filing_index(spark, batch, state_dir, as_of_col, config.DEFAULT_YEARS_BACK)
 
     _run(_stream(spark, data_dir, "submission_docs"), state_dir, apply)
-    return inc.read_stored(spark, state_dir, "table", inc.INDEX_SCHEMA).drop("landed_at")
+    return inc.read_stored(spark, state_dir, "index").drop("landed_at")
 
 
 def financial_quality_stream(spark: SparkSession, data_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
@@ -64,10 +64,10 @@ def financial_quality_stream(spark: SparkSession, data_dir: str, as_of=None, sta
     as_of_col = as_of_column(spark, as_of)
 
     def apply(batch: DataFrame) -> None:
-        inc.refresh_financial_facts(spark, batch, state_dir, as_of_col, config.DEFAULT_YEARS_BACK, with_report=True)
+        inc.refresh_financial_facts(spark, batch, state_dir, as_of_col, config.DEFAULT_YEARS_BACK)
 
     _run(_stream(spark, data_dir, "fact_docs"), state_dir, apply)
-    return inc.read_report(spark, state_dir)
+    return inc.read_stored(spark, state_dir, "report")
 
 
 def breakdown_stream(spark: SparkSession, data_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
@@ -100,4 +100,4 @@ def breakdown_stream(spark: SparkSession, data_dir: str, as_of=None, state_dir:
         inc.refresh_breakdowns(spark, s, d, state_dir, as_of_col, config.DEFAULT_YEARS_BACK)
 
     _run(subs.unionByName(docs), state_dir, apply)
-    return inc.read_stored(spark, state_dir, "breakdowns", inc.BREAKDOWN_SCHEMA)
+    return inc.read_stored(spark, state_dir, "breakdowns")

@@ -98,29 +98,35 @@ class WordTokens:
         found = []
         for i in range(0, len(words), 500):
             some = words[i : i + 500]
-            ids = np.array(self.tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False).ids, dtype="<u4")
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-            found += [ids[a:b].tobytes() for a, b in zip([0, *ends], ends)] if len(ends) == len(some) else self._encode(some)
+            ids = self.tokenizer.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0].ids
+            ids = np.array(ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            joined = ids.tobytes()
+            found += [joined[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(some) else self._encode(some)
         return found
 
     def _learn(self, words: set[bytes]) -> None:
         if len(self.kept) > REMEMBERED:
             self.older, self.kept = self.kept, {}
         kept, older = self.kept, self.older
-        kept.update((word, older[word]) for word in words if word in older)
+        words = words.difference(kept)
+        new = words.difference(older)
+        again = words - new
+        kept.update(zip(again, map(older.__getitem__, again)))
         # Most words are letters, with or without a mark behind them. In lower case many are the same.
         letters: dict[bytes, tuple[bytes, bytes]] = {}
         other = [m for m in MARKS if m not in kept]
-        for word in words:
-            if word not in kept:
-                mark = word[-1:] if word[-1:] in MARKS and len(word) > 1 else b""
-                core = word[: len(word) - len(mark)].decode()
-                if core.isalpha() and not CASE_DIFFERS.intersection(core):
-                    letters[word] = (core.lower().encode(), mark)
-                elif word not in MARKS:
-                    other.append(word)
-        new = [core for core in {core for core, _ in letters.values()} if core not in kept]
-        kept.update(zip(new, self._encode_letters(new)))
+        for word in new - MARKS:
+            mark = word[-1:] if word[-1:] in MARKS else b""
+            core = word[:-1] if mark else word
+            if core.isalpha():  # ASCII letters only
+                letters[word] = (core.lower(), mark)
+            elif (text := core.decode()).isalpha() and not CASE_DIFFERS.intersection(text):
+                letters[word] = (text.lower().encode(), mark)
+            else:
+                other.append(word)
+        cores = list({core for core, _ in letters.values()}.difference(kept))
+        kept.update(zip(cores, self._encode_letters(cores)))
         kept.update(zip(other, self._encode(other)))
         for word, (core, mark) in letters.items():
             kept[word] = kept[core] + kept[mark] if mark else kept[core]

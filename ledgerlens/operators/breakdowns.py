@@ -16,7 +16,7 @@ Plan, per run:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import config
@@ -301,6 +301,23 @@ def breakdown_sums(
     )
 
 
+def revenue_mix(breakdowns: DataFrame) -> DataFrame:
+    """Each row's share of its company's revenue by kind and year, without total rows.
+
+    Annual reports overlap in the years they show: the newest filing with the
+    year counts. Shares are null where the values add up to 0 or less.
+    """
+    total = F.coalesce(F.col("name").rlike(r"^[\s\p{Z}]*(?i:total)"), F.lit(False))
+    year = Window.partitionBy("cik", "kind", "year")
+    filing = F.struct("filing_date", "filing_url")
+    newest = breakdowns.filter(~total).withColumn("newest", F.max(filing).over(year)).filter(filing == F.col("newest"))
+    whole = F.sum(F.col("value").cast(config.SUM_AMOUNT)).over(year)
+    share = F.when(F.col("whole") > 0, F.col("value").cast("double") / F.col("whole").cast("double"))
+    return newest.withColumn("whole", whole).select(
+        "cik", "kind", "year", "row_pos", "name", "value", share.alias("share"), "filing_date", "filing_url"
+    )
+
+
 def reconcile(sums: DataFrame, revenue: DataFrame, tolerance: float = config.BREAKDOWN_TOLERANCE) -> DataFrame:
     """Breakdown totals against reported revenue (> 0) of the same year.
 

@@ -6,7 +6,7 @@ first directory entry (lowest ``entry_no``) holding a ticker wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import config
@@ -23,6 +23,21 @@ def companies(directory: DataFrame) -> DataFrame:
     )
 
 
+def directory_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """The companies table from the directory's JSON file as it is published.
+
+    The file is one object with a member for each company, in an order that
+    matters; the members' names do not. It lists companies only, so one task
+    can hold it.
+    """
+    member = "map<string, struct<cik_str: string, ticker: string, title: string>>"
+    whole = spark.read.text(path, wholetext=True).select(F.map_values(F.from_json("value", member)).alias("entries"))
+    entries = whole.select(F.posexplode("entries").alias("src_pos", "e"))
+    return entries.select(
+        F.col("src_pos").cast("bigint"), F.col("e.title").alias("company_name"), "e.ticker", pad_cik("e.cik_str").alias("cik")
+    )
+
+
 def ticker_winners(directory: DataFrame) -> DataFrame:
     """Per directory ticker: the winning entry and the number of candidates.
 

@@ -22,6 +22,9 @@ SQL_FILES = {
 # Statements that read the financial table as a view named ``financial``.
 ON_FINANCIAL = {
     "balance_sheet_check": "operators/balance_check.sql",
+    "financial_ratios": "operators/statement_ratios.sql",
+    "point_in_time_fundamentals": "operators/known_fundamentals.sql",
+    "quarterly_revenue_panel": "operators/quarterly_revenue.sql",
 }
 # Statements over the financial view that hold several tables, told apart by
 # a leading column: (file, column, value) per job.

@@ -18,6 +18,7 @@ from ledgerlens.operators import companies as co
 from ledgerlens.operators import facts as fa
 from ledgerlens.operators import filings as fi
 from ledgerlens.operators import quality as qa
+from ledgerlens.operators import statements as st
 from ledgerlens.session import as_of_column, shared_dir
 from ledgerlens.sources import documents as docs
 from ledgerlens.sources.landed import Landed, LandedOf
@@ -209,6 +210,12 @@ def filing_index(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BA
     return Inputs(spark, data_dir, as_of, years_back).index
 
 
+def filing_index_failures(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
+    """Companies that the filing index leaves out because their submissions file fails."""
+    status = Inputs(spark, data_dir, as_of, years_back).subs_status.filter("reason is not null")
+    return status.select("cik", F.lit("submissions").alias("stage"), "reason", "error")
+
+
 def latest_filings(spark, data_dir, as_of=None, n=10):
     """Each company's ten most recent indexed filings."""
     return fi.latest_filings(Inputs(spark, data_dir, as_of).index, n)
@@ -273,6 +280,23 @@ def latest_facts(spark, data_dir, as_of=None, n=20):
     return fa.latest_facts(Inputs(spark, data_dir, as_of).facts, n)
 
 
+# ---------------------------------------------------------------- statement analysis
+def financial_ratios(spark, data_dir, as_of=None):
+    """Free cash flow, margins, returns, leverage and growth per fiscal year end."""
+    return st.financial_ratios(Inputs(spark, data_dir, as_of).facts)
+
+
+def point_in_time_fundamentals(spark, data_dir, as_of=None):
+    """Newest annual figures known at each month end, without look-ahead."""
+    i = Inputs(spark, data_dir, as_of)
+    return st.point_in_time_fundamentals(i.facts, i.as_of)
+
+
+def quarterly_revenue_panel(spark, data_dir, as_of=None):
+    """Quarterly and full-year revenue side by side per fiscal year."""
+    return st.quarterly_revenue_panel(Inputs(spark, data_dir, as_of).facts)
+
+
 # ---------------------------------------------------------------- quality
 def balance_sheet_check(spark, data_dir, as_of=None, tolerance=config.BALANCE_TOLERANCE):
     """Assets against liabilities plus equity per company year."""
@@ -368,6 +392,11 @@ def breakdown_wide(spark, data_dir, as_of=None):
     return Inputs(spark, data_dir, as_of).breakdown.wide()
 
 
+def revenue_mix(spark, data_dir, as_of=None):
+    """Share of each segment and region in a company's revenue of a year."""
+    return bd.revenue_mix(Inputs(spark, data_dir, as_of).breakdown.breakdowns())
+
+
 def missing_reports(spark, data_dir, as_of=None):
     """Annual reports whose document or breakdown tables are missing."""
     return Inputs(spark, data_dir, as_of).breakdown.missing_reports()

@@ -9,7 +9,7 @@ sequences whose lengths are powers of two, so nothing has to be padded.
 
 from __future__ import annotations
 
-import zlib
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
+from ledgerlens.llm.storage import staged
 from ledgerlens.llm.words import word_slices
 
 SEQUENCE = 4096
@@ -83,6 +85,10 @@ class WordTokens:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        # Lower-case words of letters need neither the vocabulary's clean-up nor its patterns.
+        self.for_letters = Tokenizer.from_file(path)
+        self.for_letters.normalizer = None
+        self.for_letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.kept: dict[bytes, bytes] = {}  # words met since the last change of generations
         self.older: dict[bytes, bytes] = {}  # those met before; a word that comes again moves on
         ends = [i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith("</w>")]
@@ -94,11 +100,11 @@ class WordTokens:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
     def _encode_letters(self, words: list[bytes]) -> list[bytes]:
-        """For words of ASCII or other letters only: each has one token that ends a word, its last."""
+        """For lower-case words of letters only: each has one token that ends a word, its last."""
         found = []
         for i in range(0, len(words), 500):
             some = words[i : i + 500]
-            ids = self.tokenizer.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0].ids
+            ids = self.for_letters.encode_batch_fast([b" ".join(some).decode()], add_special_tokens=False)[0].ids
             ids = np.array(ids, dtype="<u4")
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             joined = ids.tobytes()
@@ -121,7 +127,11 @@ class WordTokens:
             core = word[:-1] if mark else word
             if core.isalpha():  # ASCII letters only
                 letters[word] = (core.lower(), mark)
-            elif (text := core.decode()).isalpha() and not CASE_DIFFERS.intersection(text):
+            elif (
+                (text := core.decode()).isalpha()
+                and not CASE_DIFFERS.intersection(text)
+                and unicodedata.is_normalized("NFC", text)
+            ):
                 letters[word] = (text.lower().encode(), mark)
             else:
                 other.append(word)
@@ -168,6 +178,7 @@ def ordered(docs: DataFrame) -> DataFrame:
 
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     keys = docs.select(F.col("doc_id").cast("long"), text).mapInArrow(keyed, "doc_id long, text string, key long")
+    keys = staged(keys, "curve-keys")  # Spark reads them twice: once to find the ranges
     return keys.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id").select("doc_id", "text")
 
 

@@ -26,7 +26,7 @@ SEQUENCE = 4096
 END_OF_DOCUMENT = 2
 DIMENSIONS = 4
 BITS = 15  # of the Hilbert key for each dimension
-REMEMBERED = 150_000  # words in each of the two generations whose tokens a Python worker keeps
+REMEMBERED = 250_000  # words in each of the two generations whose tokens a Python worker keeps
 TEXTS_AT_ONCE = 500
 MARKS = {b",", b".", b"!", b"|"}
 CASE_DIFFERS = {"\u03a3", "\u0130"}  # letters that Python's lower() treats by context or spells in two characters

@@ -116,6 +116,27 @@ def test_passages_are_found_where_they_are(spark):
     assert passages.repeated_passages(table.limit(0)).count() == 0
 
 
+def covered(spark, texts):
+    """The words of each text that its repeated passages hold, by document."""
+    held = {}
+    for r in passages.repeated_passages(frame(spark, [(i, text, None) for i, text in enumerate(texts)])).collect():
+        assert r.words >= 50 and r.likeness >= 0.8 and r.first_doc_id < r.doc_id
+        first = len(texts[r.doc_id][: r.start].split())
+        held.setdefault(r.doc_id, set()).update(range(first, first + len(texts[r.doc_id][r.start : r.end].split())))
+    return held
+
+
+def test_exact_passages_of_repeated_words_are_found(spark):
+    rng = random.Random(8)
+    fill = lambda n: words(rng, n, 10**6)
+    lines = [["la"], ["row", "your", "boat"], [f"x{i}" for i in range(12)]]
+    texts = [" ".join(fill(20) + line * (60 // len(line)) + fill(20)) for line in lines]
+    texts += [" ".join(fill(30) + line * (120 // len(line)) + fill(9)) for line in lines]
+    found = covered(spark, texts)
+    assert set(found) == {3, 4, 5}
+    assert all(set(range(30, 150)) <= found[i] for i in found)
+
+
 def test_common_words_equal_the_textbook_count():
     rng = random.Random(4)
     for _ in range(40):

@@ -137,6 +137,15 @@ def test_exact_passages_of_repeated_words_are_found(spark):
     assert all(set(range(30, 150)) <= found[i] for i in found)
 
 
+def test_exact_passages_of_common_lines_are_found(spark):
+    rng = random.Random(9)
+    fill = lambda n: words(rng, n, 10**6)
+    lines = [fill(26) for _ in range(2)]
+    texts = [" ".join(fill(30) + line + fill(30)) for line in lines]  # each line is first in a document of its own
+    texts += [" ".join(fill(n) + sum(lines, []) + fill(n)) for n in (25, 40)]
+    assert covered(spark, texts) == {3: set(range(40, 92))}
+
+
 def test_common_words_equal_the_textbook_count():
     rng = random.Random(4)
     for _ in range(40):

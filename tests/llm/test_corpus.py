@@ -146,6 +146,14 @@ def test_exact_passages_of_common_lines_are_found(spark):
     assert covered(spark, texts) == {3: set(range(40, 92))}
 
 
+def test_passages_of_long_words_are_whole(spark):
+    rng = random.Random(10)
+    long = lambda n: ["https://example.org/" + "ä" * 280 + w for w in words(rng, n, 10**6)]
+    shared = long(51)
+    texts = [" ".join(long(n) + shared + long(n)) for n in (3, 8)]
+    assert covered(spark, texts) == {1: set(range(8, 59))}
+
+
 def test_common_words_equal_the_textbook_count():
     rng = random.Random(4)
     for _ in range(40):

@@ -154,6 +154,13 @@ def test_passages_of_long_words_are_whole(spark):
     assert covered(spark, texts) == {1: set(range(8, 59))}
 
 
+def test_passages_with_every_fifth_word_replaced_are_found(spark):
+    rng = random.Random(11)
+    shared = words(rng, 99, 10**6)
+    texts = [" ".join(words(rng, n, 10**6) + [f"{n}" if i % 5 == 4 else w for i, w in enumerate(shared)] + words(rng, n, 10**6)) for n in (30, 40)]
+    assert covered(spark, texts) == {1: set(range(40, 139))}
+
+
 def test_common_words_equal_the_textbook_count():
     rng = random.Random(4)
     for _ in range(40):

@@ -5,7 +5,9 @@ where much of the text lies in links. Elements whose children have the highest
 sum of densities hold the article. The lowest density on the way from there up
 to the body is the page's threshold: what lies beside the article and reaches it
 belongs to the text as well. Elements that are never article text (menus,
-forms, scripts, notices, adverts, comments and the like) are left out first.
+scripts and the like) are left out first. So are forms and elements whose class
+or id speaks of notices, adverts, comments and so on, unless hardly any text is
+left without them: then such a mark is on a wrapper around the article.
 """
 
 from __future__ import annotations
@@ -26,10 +28,10 @@ INLINE = {
     "br", "img", "wbr",
 }
 NEVER_TEXT = {
-    "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "math", "menu", "nav",
+    "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "head", "iframe", "input", "math", "menu", "nav",
     "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title", "video",
 }
-ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search", "toolbar"}
+ROLES = {"alert", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation", "search", "toolbar"}
 #: Words in an element's class or id that mark it as something beside the article.
 BESIDE = {
     "ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -52,16 +54,18 @@ ENDS = {
     "option": ({"option"}, {"select"}),
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+LEAST_REST = 0.1  # share of a page's text outside links that is left without the marked elements
+FORM = "<form>"  # the mark of forms
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
     """An element with its children: elements and strings in page order."""
 
-    __slots__ = ("name", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "children", "skipped", "marks", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, name: str, parent: Node | None, skipped: bool = False) -> None:
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: Node | None, skipped: bool = False, marks: frozenset[str] = frozenset()) -> None:
+        self.name, self.parent, self.skipped, self.marks = name, parent, skipped, marks
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -100,7 +104,7 @@ class _Tree(HTMLParser):
             self._close(node)
         if self.open.get("head") and tag not in ("title", "meta", "link", "style", "script", "base", "noscript", "template"):
             self._close(self._find({"head"}, set()))
-        node = Node(tag, self.at, tag in NEVER_TEXT or bool(attrs) and _beside(tag, attrs))
+        node = Node(tag, self.at, tag in NEVER_TEXT or bool(attrs) and _beside(tag, attrs), _marks(tag, attrs))
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -127,11 +131,50 @@ def _beside(tag: str, attrs: list) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none", value, re.I):
             return True
-        if name in ("class", "id") and not BESIDE.isdisjoint(w.lower() for w in _WORDS.findall(value)):
-            return True
     return False
 
 
+def _marks(tag: str, attrs: list) -> frozenset[str]:
+    """What speaks for an element beside the article: being a form, and names in its class or id."""
+    marks = {FORM} if tag == "form" else set()
+    for name, value in attrs:
+        if not value or tag in ("article", "main"):
+            continue
+        if name == "role" and value.lower() == "form":
+            marks.add(FORM)
+        if name in ("class", "id"):
+            marks.update(part for part in value.split() if not BESIDE.isdisjoint(w.lower() for w in _WORDS.findall(part)))
+    return frozenset(marks)
+
+
+def _skip_marked(root: Node) -> None:
+    """Skip marked elements, except for marks without which hardly any text would be left."""
+    nodes = _nodes(root)
+    if not any(node.marks for node in nodes):
+        return
+    held = {node: sum(len(c.strip()) for c in node.children if isinstance(c, str)) for node in nodes}  # characters outside links
+    for node in reversed(nodes):
+        if node.name == "a":
+            held[node] = 0
+        elif node.parent:
+            held[node.parent] += held[node]
+    refuted: set[str] = set()
+    while True:
+        marked, rest, todo = [], held[root], [root]
+        for node in todo:
+            if node.marks and refuted.isdisjoint(node.marks):
+                marked.append(node)
+                rest -= held[node]
+            else:
+                todo += [c for c in node.children if isinstance(c, Node) and not c.skipped]
+        largest = max(marked, key=held.get, default=None)
+        if largest is None or not held[largest] or rest >= LEAST_REST * held[root]:
+            break
+        refuted |= largest.marks
+    for node in marked:
+        node.skipped = True
+
+
 def _nodes(top: Node) -> list[Node]:
     """``top`` and the elements below it that can hold text, parents first."""
     found = [top]
@@ -192,6 +235,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _skip_marked(tree.root)
     nodes = _nodes(tree.root)
     _measure(nodes)
     best = max(nodes, key=lambda node: node.total)  # of equal ones, the first and outermost

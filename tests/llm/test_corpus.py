@@ -315,6 +315,20 @@ def test_article_is_found_among_the_rest_of_a_page():
     assert main_text.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['form id="aspnetForm"', 'div class="elementor-widget elementor-widget-container"', 'div class="content has-sidebar"', 'div class="post no-comments"'],
+)
+def test_wrappers_around_the_article_keep_it(wrapper):
+    article = [f"Paragraph {i} of the article has words enough to be read as text." for i in range(6)]
+    beside = '<div class="cookie-notice">We use cookies.</div><div class="share">Share this</div>'
+    page = f"<body><{wrapper}><div>{''.join(f'<p>{p}</p>' for p in article)}</div>{beside}</{wrapper.split()[0]}></body>"
+    assert main_text.main_text(page) == "\n".join(article)
+    comments = "".join(f"<p>Reader {i} says that the article was good to read.</p>" for i in range(20))
+    page = f"<body><div>{''.join(f'<p>{p}</p>' for p in article)}</div><div id='comments'>{comments}</div></body>"
+    assert main_text.main_text(page) == "\n".join(article)
+
+
 @pytest.mark.parametrize("job", ["document_quality", "page_texts", "source_mix", "document_shards", "packed_documents", "near_duplicate_vectors"])
 def test_jobs_take_tables_with_nulls_and_repeats(spark, job):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")

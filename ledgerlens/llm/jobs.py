@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import archives, main_text, mixing, packing, passages, quality, shards, simhash, vectors
+from ledgerlens.llm import archives, credentials, main_text, mixing, packing, passages, quality, resampling, shards, simhash, vectors
 from ledgerlens.session import shared_dir
 
 SHARDS = 40
@@ -80,3 +80,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = main_text.extracted(_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the passwords, tokens and keys are in every document."""
+    docs = _table(spark, data_dir, "documents")
+    found = credentials.found(docs, credentials.word_bits(docs))
+    fixed = F.filter("spans", lambda s: s["kind"] != "guess")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(credentials.written_out(fixed), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, credentials.KINDS[:3]), digest, credentials.written_out(F.col("spans")).alias("spans"), "guess_bits")
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they look like the benchmark's texts."""
+    return resampling.drawn(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

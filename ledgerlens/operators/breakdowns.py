@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens import config
 from ledgerlens.functions import format_pct, is_year_cell, parse_amount
 from ledgerlens.operators.filings import annual_filings
+from ledgerlens.session import ship_code
 from ledgerlens.sources.html_tables import LOCATED_SCHEMA, locate_batches
 from ledgerlens.sources.landed import DOC_PATH_PATTERN
 
@@ -70,15 +71,6 @@ def annual_documents(index: DataFrame, filing_docs: DataFrame) -> DataFrame:
     return annual.join(document_landings(filing_docs), "filing_url", "left")
 
 
-def _ship_code() -> None:
-    """Send this package's code with the Python step by value, so executors
-    need no installed copy of it."""
-    import ledgerlens
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(ledgerlens)
-
-
 def locate_tables(docs: DataFrame, filing_docs: DataFrame) -> DataFrame:
     """Located breakdown tables per (filing_url, kind) of the landings in
     ``docs(filing_url, landed_at)``: located, source_section, table_pos, grid,
@@ -86,7 +78,7 @@ def locate_tables(docs: DataFrame, filing_docs: DataFrame) -> DataFrame:
     wanted = docs.select("filing_url", "landed_at").filter("landed_at is not null")
     html = filing_docs.select(_document_url().alias("filing_url"), "landed_at", "html")
     html = html.join(wanted, ["filing_url", "landed_at"], "left_semi").select("filing_url", "html")
-    _ship_code()
+    ship_code()
     located = html.mapInArrow(locate_batches, LOCATED_SCHEMA)
     # Exact repeats of a landing parse to the same rows; keep one.
     return located.dropDuplicates(["filing_url", "kind"])

@@ -1,7 +1,8 @@
 """Jobs over a folder of landed tables, one function per published table.
 
 Every function takes ``(spark, data_dir)`` plus keyword parameters and
-returns a lazy DataFrame. ``as_of`` defaults to the session conf
+returns a lazy DataFrame. ``data_dir`` may also be a ``RawFolder`` of files as they
+were fetched. ``as_of`` defaults to the session conf
 ``spark.ledgerlens.asOf`` or the configured reporting date; ``years_back`` to 5.
 """
 
@@ -21,7 +22,7 @@ from ledgerlens.operators import quality as qa
 from ledgerlens.operators import statements as st
 from ledgerlens.session import as_of_column, shared_dir
 from ledgerlens.sources import documents as docs
-from ledgerlens.sources.landed import Landed, LandedOf
+from ledgerlens.sources.landed import LandedOf, opened
 from ledgerlens.sources.landed import current_landings as _current_landings
 
 
@@ -44,7 +45,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of=None, years_back: int = config.DEFAULT_YEARS_BACK):
         self.spark = spark
-        self.landed = Landed(spark, data_dir)
+        self.landed = opened(spark, data_dir)
         self.as_of = as_of_column(spark, as_of)
         self.years_back = years_back
         self._cache: dict = {}
@@ -53,7 +54,7 @@ class Inputs:
 
     def only(self, companies: DataFrame) -> Inputs:
         """Read the submissions and facts of these ``companies(cik)`` alone: others are dropped before parsing."""
-        self.landed = LandedOf(self.spark, self.landed.base_dir, companies)
+        self.landed = LandedOf(self.spark, self.landed.base_dir, self.landed, companies)
         return self
 
     def only_requested(self) -> Inputs:
@@ -129,21 +130,30 @@ class Inputs:
         return bd.reconcile(sums, self.revenue())
 
 
+def feed_tables(spark, data_dir, out_dir, as_of=None) -> dict[str, DataFrame]:
+    """Write the filing index, the financial table and the breakdowns of a folder as Parquet, and read them back."""
+    i = Inputs(spark, data_dir, as_of)
+    tables = {"filing_index": i.index, "financial_facts": i.facts, "segment_geo_breakdowns": i.breakdown.breakdowns()}
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
+
+
 # ---------------------------------------------------------------- landings
 def current_landings(spark, data_dir):
     """Current landing and landing counts of every landed file and document."""
-    t = Landed(spark, data_dir)
+    t = opened(spark, data_dir)
     return _current_landings(t.submission_docs, t.fact_docs, t.filing_docs)
 
 
 def scan_submissions(spark, data_dir):
     """Recent-filing array lengths of each current submissions file."""
-    return docs.scan_submissions(Landed(spark, data_dir).submission_docs)
+    return docs.scan_submissions(opened(spark, data_dir).submission_docs)
 
 
 def scan_company_facts(spark, data_dir):
     """us-gaap summary of each current company-facts file."""
-    return docs.scan_company_facts(Landed(spark, data_dir).fact_docs)
+    return docs.scan_company_facts(opened(spark, data_dir).fact_docs)
 
 
 def scan_filing_documents(spark, data_dir):
@@ -151,7 +161,7 @@ def scan_filing_documents(spark, data_dir):
     from ledgerlens.sources.landed import latest_per_key
     from ledgerlens.functions import pad_cik
 
-    d = latest_per_key(Landed(spark, data_dir).filing_docs, "doc_path")
+    d = latest_per_key(opened(spark, data_dir).filing_docs, "doc_path")
     parts = F.split(F.col("doc_path"), "/", 3)
     three = F.size(parts) == 3
     acc = F.get(parts, 1)
@@ -173,36 +183,36 @@ def scan_filing_documents(spark, data_dir):
 # ---------------------------------------------------------------- directory
 def companies(spark, data_dir):
     """The companies table: one row per directory entry, CIK padded."""
-    return co.companies(Landed(spark, data_dir).ticker_directory)
+    return co.companies(opened(spark, data_dir).ticker_directory)
 
 
 def resolve_tickers(spark, data_dir):
     """Requested tickers resolved to their winning directory entry."""
-    t = Landed(spark, data_dir)
+    t = opened(spark, data_dir)
     return co.resolve_tickers(t.ticker_requests, t.ticker_directory)
 
 
 def unknown_tickers(spark, data_dir):
     """Requested tickers that match no directory entry."""
-    t = Landed(spark, data_dir)
+    t = opened(spark, data_dir)
     return co.unknown_tickers(t.ticker_requests, t.ticker_directory)
 
 
 def ticker_collisions(spark, data_dir):
     """Ambiguous tickers and multi-ticker CIKs of the directory."""
-    return co.ticker_collisions(Landed(spark, data_dir).ticker_directory)
+    return co.ticker_collisions(opened(spark, data_dir).ticker_directory)
 
 
 def landing_manifest(spark, data_dir):
     """Source files to land per directory entry, and whether each has landed."""
-    t = Landed(spark, data_dir)
+    t = opened(spark, data_dir)
     return co.landing_manifest(t.ticker_directory, t.submission_docs, t.fact_docs)
 
 
 # ---------------------------------------------------------------- filings
 def filing_history(spark, data_dir):
     """Every listed filing of every readable submissions file."""
-    return fi.filing_history(Landed(spark, data_dir).submission_docs)
+    return fi.filing_history(opened(spark, data_dir).submission_docs)
 
 
 def filing_index(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):

@@ -42,15 +42,15 @@ FACT_RECORD = T.StructType(
     ]
 )
 
-FACT_TAG = T.StructType(
-    [T.StructField("units", T.MapType(_S, T.ArrayType(FACT_RECORD)))]
-)
-
+# Tags, units and their lists of records stay JSON text until they are known to be
+# wanted, so what other tags look like does not matter.
 COMPANY_FACTS = T.StructType(
     [
         T.StructField(
             "facts",
-            T.StructType([T.StructField("us-gaap", T.MapType(_S, FACT_TAG))]),
+            T.StructType([T.StructField("us-gaap", T.MapType(_S, _S))]),
         ),
     ]
 )
+FACT_TAG = T.StructType([T.StructField("units", T.MapType(_S, _S))])
+FACT_RECORDS = T.ArrayType(FACT_RECORD)

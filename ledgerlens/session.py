@@ -38,6 +38,15 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlens", extra:
     return spark
 
 
+def ship_code() -> None:
+    """Send this package's code with Python steps by value, so executors
+    need no installed copy of it."""
+    import ledgerlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(ledgerlens)
+
+
 def as_of_column(spark: SparkSession, as_of=None) -> Column:
     """The look-back anchor as a DATE literal.
 

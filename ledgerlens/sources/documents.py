@@ -16,6 +16,8 @@ from ledgerlens import config, schemas
 from ledgerlens.functions import parse_iso_date
 from ledgerlens.sources.landed import current_company_files
 
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 
 def read_object(body: Column, schema: T.StructType) -> Column:
     """The JSON object that ``body`` consists of; null if it is anything else.
@@ -23,7 +25,7 @@ def read_object(body: Column, schema: T.StructType) -> Column:
     Read as the only element of a list: blank text gives an empty list, and text
     behind the object breaks it. Fields of an unexpected type are null.
     """
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), T.ArrayType(schema))
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), T.ArrayType(schema), STRICT_JSON)
     return F.get(F.filter(F.array(parsed), lambda p: F.size(p) == 1), F.lit(0))[0]
 
 
@@ -139,8 +141,8 @@ def submissions_status(parsed: DataFrame, as_of: Column, years_back: int) -> Dat
 def parse_facts(fact_docs: DataFrame) -> DataFrame:
     """Current company-facts landing per company, parsed.
 
-    Columns: cik, file_name, landed_at, valid, usgaap (map of tag to units),
-    error.
+    Columns: cik, file_name, landed_at, valid, usgaap (map of tag to its JSON
+    text), error.
     """
     cur = current_company_files(fact_docs)
     parsed = read_object(F.col("body"), schemas.COMPANY_FACTS)
@@ -165,19 +167,15 @@ def scan_company_facts(fact_docs: DataFrame) -> DataFrame:
     p = parse_facts(fact_docs)
     tracked = F.array(*[F.lit(t) for _, t in config.FINANCIAL_METRICS])
     usgaap = F.col("usgaap")
-    n_records = F.aggregate(
+    records = F.transform(
         F.map_values(usgaap),
-        F.lit(0).cast("bigint"),
-        lambda acc, tag: acc
-        + F.coalesce(
-            F.aggregate(
-                F.map_values(tag["units"]),
-                F.lit(0).cast("bigint"),
-                lambda a2, recs: a2 + F.coalesce(F.size(recs), F.lit(0)),
-            ),
+        lambda tag: F.aggregate(
+            F.coalesce(F.map_values(units_of(tag)), F.array().cast("array<string>")),
             F.lit(0).cast("bigint"),
+            lambda n, unit: n + F.coalesce(F.json_array_length(unit), F.lit(0)),
         ),
     )
+    n_records = F.aggregate(records, F.lit(0).cast("bigint"), lambda n, tag: n + tag)
     valid = F.col("valid")
     return p.select(
         "cik",
@@ -194,6 +192,11 @@ def scan_company_facts(fact_docs: DataFrame) -> DataFrame:
     )
 
 
+def units_of(tag: Column) -> Column:
+    """The units of a tag's JSON text, in document order: a map of unit to the JSON text of its records."""
+    return F.from_json(tag, schemas.FACT_TAG, STRICT_JSON)["units"]
+
+
 def tracked_units(usgaap: Column, fallback: bool = False) -> Column:
     """Array of the tracked tags a company reports, each with its chosen unit.
 
@@ -214,21 +217,23 @@ def tracked_units(usgaap: Column, fallback: bool = False) -> Column:
         ]
     )
 
-    def pick(s: Column) -> Column:
-        units = F.try_element_at(usgaap, s["metric_name"])["units"]
-        unit = F.when(F.map_contains_key(units, F.lit("USD")), F.lit("USD")).otherwise(
-            F.get(F.map_keys(units), 0)
-        )
-        return F.struct(
-            s["metric"].alias("metric"),
-            s["metric_name"].alias("metric_name"),
-            s["metric_pos"].alias("metric_pos"),
-            s["priority"].alias("priority"),
-            unit.alias("unit"),
-            F.transform(F.try_element_at(units, unit), typed_record).alias("records"),
-        )
+    def with_units(s: Column) -> Column:
+        return F.struct(s.alias("tag"), units_of(F.try_element_at(usgaap, s["metric_name"])).alias("units"))
+
+    def with_unit(s: Column) -> Column:
+        usd = F.map_contains_key(s["units"], F.lit("USD"))
+        unit = F.when(usd, F.lit("USD")).otherwise(F.get(F.map_keys(s["units"]), 0))
+        return F.struct(s["tag"].alias("tag"), unit.alias("unit"), F.try_element_at(s["units"], unit).alias("records"))
+
+    def parsed(s: Column) -> Column:
+        listed = F.when(F.startswith(s["records"], F.lit("[")), s["records"])  # a lone object is no list
+        records = F.from_json(listed, schemas.FACT_RECORDS, STRICT_JSON)
+        fields = [s["tag"][f].alias(f) for f in ("metric", "metric_name", "metric_pos", "priority")]
+        return F.struct(*fields, s["unit"].alias("unit"), F.transform(records, typed_record).alias("records"))
 
-    return F.filter(F.transform(spec, pick), lambda t: t["unit"].isNotNull())
+    # Step by step, so that no step's JSON is read again for each of its fields.
+    reported = F.filter(F.transform(F.transform(spec, with_units), with_unit), lambda s: s["unit"].isNotNull())
+    return F.transform(reported, parsed)
 
 
 def facts_status(parsed: DataFrame, as_of: Column, years_back: int, fallback: bool = False) -> DataFrame:

@@ -61,19 +61,20 @@ class Landed:
 class LandedOf(Landed):
     """The landed tables with the company files of some companies only."""
 
+    whole: Landed
     companies: DataFrame
 
-    def _own(self, docs: DataFrame) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
+        docs = self.whole.table(name)
+        if name not in ("submission_docs", "fact_docs"):
+            return docs
         own = self.companies.where("cik is not null").distinct()
         return docs.withColumn("cik", cik_from_file_name("file_name")).join(own, "cik", "left_semi").select(*docs.columns)
 
-    @property
-    def submission_docs(self) -> DataFrame:
-        return self._own(self.table("submission_docs"))
 
-    @property
-    def fact_docs(self) -> DataFrame:
-        return self._own(self.table("fact_docs"))
+def opened(spark: SparkSession, data: str | Landed) -> Landed:
+    """The landed tables of a folder, or ``data`` itself if it already gives access to some."""
+    return data if isinstance(data, Landed) else Landed(spark, data)
 
 
 def latest_per_key(df: DataFrame, key: str, ts: str = "landed_at") -> DataFrame:

@@ -96,3 +96,27 @@ def test_run_for_a_ticker_covers_that_company(spark, scratch):
     rows = runs.company_run(spark, landed(spark, f"{scratch}/in"), out_dir=f"{scratch}/out").collect()
     assert {(r.ticker, r.status) for r in rows} == {("T2", "ok")}
     assert {r.table: r.rows for r in rows}["financial"] == 1
+
+
+def test_odd_tags_and_units_leave_the_other_facts(spark):
+    """The odd tags are made up: no published file is known to have them."""
+    good = facts_body(1, {"Assets": {"shares": [fy_record(2020, 1)], "USD": [fy_record(2024, 5)]}, "Cash": {"USD": []}})
+    for odd in ("[1, 2]", "7", '"text"', "null", '{"units": [3]}', '{"units": {"EUR": 4, "USD": {"a": 1}}}', '{"label": "none"}'):
+        for tag in ("Unknown", "Revenues"):
+            body = good.replace('"us-gaap": {', f'"us-gaap": {{"{tag}": {odd}, ')
+            rows, reason = table(spark, body)
+            assert reason is None and [(r.metric, r.unit, int(r.value)) for r in rows] == [("assets", "USD", 5)], (tag, odd)
+            (row,) = documents.scan_company_facts(docs(spark, body)).collect()
+            assert (row.has_us_gaap, row.n_tags, row.n_tracked, row.n_records) == (True, 3, 1 + (tag == "Revenues"), 2), (tag, odd)
+
+
+def test_first_unit_in_document_order_without_dollars(spark):
+    units = {"zloty": [fy_record(2024, 5)], "EUR": [fy_record(2024, 6)]}
+    rows, _ = table(spark, facts_body(1, {"Revenues": units}))
+    assert [(r.unit, int(r.value)) for r in rows] == [("zloty", 5)]
+
+
+def test_single_quotes_are_no_json(spark):
+    bodies = "{'facts': {}}", "{'filings': {}}"
+    assert all(r.error for r in documents.scan_company_facts(docs(spark, *bodies)).collect())
+    assert all(r.error for r in documents.scan_submissions(docs(spark, *bodies)).collect())

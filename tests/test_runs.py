@@ -94,8 +94,8 @@ def test_company_csv_round_trip(spark, scratch, tmp_path):
     counts = {(r.prefix, r.table): r.rows for r in runs.company_csv_export(spark, base, as_of=AS_OF, out_dir=out).collect()}
     assert counts[("GOOD_0000000001", "filings")] == 1
     assert counts[("GOOD_0000000001", "financial")] == 1
-    back = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{out}/filings/prefix=GOOD_0000000001")
-    assert back.columns == runs.FILINGS_CSV
+    back = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{out}/GOOD_0000000001_filings.csv")
+    assert back.columns == runs.CSV_TABLES["filings"]
     assert back.collect()[0].cik == "0000000001"
 
 

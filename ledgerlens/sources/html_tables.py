@@ -1,11 +1,12 @@
 """Locating breakdown tables in filing HTML and reading their cell grids.
 
 This is the only step of the job that runs Python on the executors: Spark has
-no HTML tree parser. Each document is parsed leniently with the standard
-library's ``html.parser`` into a small tree (void elements close at once, an
-end tag closes back to its nearest open match, stray end tags are ignored,
-unclosed elements end at the document's end, entities are decoded). The
-output is only the located tables' cell texts; header detection, amounts and
+no HTML parser. Each document is read leniently in one pass with the standard
+library's ``html.parser`` (void elements close at once, an end tag closes back to
+its nearest open match, stray end tags are ignored, unclosed elements end at the
+document's end, entities are decoded). No tree is built: headings, tables, rows
+and cells are listed in document order, each with the range of the lists below it.
+The output is only the located tables' cell texts; header detection, amounts and
 everything after are Spark expressions.
 
 Locating a table of one kind, given its keywords in priority order:
@@ -23,203 +24,168 @@ Locating a table of one kind, given its keywords in priority order:
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_right
+from bisect import bisect_left
+from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 
 from ledgerlens import config
 
-# HTML void elements: they never have content and need no end tag.
+# The void elements of the HTML standard, and those that its serialisation rules
+# treat alike: they have no content and need no end tag.
 VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr "
-    "basefont bgsound command frame image isindex keygen menuitem nextid spacer".split()
+    "area base br col embed hr img input link meta source track wbr basefont bgsound frame keygen param".split()
 )
 HEADING_TAGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6", "p", "div"])
+CELL_TAGS = frozenset(["td", "th"])
+HTML_SPACE = " \n\t\x0c\r"
+BATCH_CHARS = 1 << 20
 
-TEXT, COMMENT = 0, 1
-_ASCII_SPACE = " \n\t\x0c\r"
-_PRESERVE = frozenset(["pre", "textarea"])
 
+class _Element:
+    """An element and where the document's lists stood at its start and end."""
 
-class _Tree(HTMLParser):
-    """Builds a flat tree: elements carry tag, parent, children, and the
-    preorder span of their subtree."""
+    __slots__ = ("tag", "parent", "children", "string", "first", "last")
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.tags: list[str] = ["#root"]
-        self.parent: list[int] = [-1]
-        self.children: list[list] = [[]]
-        self.start: list[int] = [0]
-        self.end: list[int] = [0]
-        self.stack: list[int] = [0]
-        self.order = 0
-        self._text: list[str] = []
-
-    def _flush(self):
-        if self._text:
-            text = "".join(self._text)
-            self._text = []
-            if not text.strip(_ASCII_SPACE) and not self._preserving():
-                # A run of plain white space between elements counts as one
-                # space, or one line break if it holds one.
-                text = "\n" if "\n" in text else " "
-            self.children[self.stack[-1]].append((TEXT, text))
-
-    def _preserving(self) -> bool:
-        return any(self.tags[i] in _PRESERVE for i in self.stack)
-
-    def _open(self, tag: str) -> int:
-        self._flush()
-        idx = len(self.tags)
-        parent = self.stack[-1]
-        self.tags.append(tag)
-        self.parent.append(parent)
-        self.children.append([])
-        self.order += 1
-        self.start.append(self.order)
-        self.end.append(self.order)
-        self.children[parent].append(idx)
-        return idx
-
-    def _close_to(self, pos: int):
-        for idx in self.stack[pos:]:
-            self.end[idx] = self.order
-        del self.stack[pos:]
-
-    def handle_starttag(self, tag, attrs):
-        idx = self._open(tag)
-        if tag in VOID_ELEMENTS:
-            self.end[idx] = self.order
-        else:
-            self.stack.append(idx)
+    def __init__(self, tag: str, parent: _Element | None):
+        self.tag = tag
+        self.parent = parent
+        self.children = 0
+        self.string: str | None = None  # of the first child, if that is or has a sole string
+        self.first: tuple[int, ...] = ()
+        self.last: tuple[int, ...] = ()
 
-    def handle_startendtag(self, tag, attrs):
-        idx = self._open(tag)
-        self.end[idx] = self.order
+    @property
+    def sole_string(self) -> str | None:
+        return self.string if self.children == 1 else None
 
-    def handle_endtag(self, tag):
-        self._flush()
-        for pos in range(len(self.stack) - 1, 0, -1):
-            if self.tags[self.stack[pos]] == tag:
-                self._close_to(pos)
-                return
 
-    def handle_data(self, data):
-        self._text.append(data)
+class Document(HTMLParser):
+    """A document read once, with the lookups the locator needs."""
 
-    def handle_comment(self, data):
-        self._flush()
-        self.children[self.stack[-1]].append((COMMENT, data))
-
-    def finish(self):
+    def __init__(self, html: str):
+        super().__init__(convert_charrefs=True)
+        self.headings: list[_Element] = []
+        self.tables: list[_Element] = []
+        self.rows: list[_Element] = []
+        self.cells: list[_Element] = []
+        self.texts: list[str] = []
+        self.open: Counter = Counter()
+        self.pending: list[str] = []
+        self.stack = [_Element("", None)]
+        self.stack[0].first = self._sizes()
+        self.feed(html)
         self.close()
-        self._flush()
-        self._close_to(1)
-        self.end[0] = self.order
-
-
-def parse_tree(html: str) -> _Tree:
-    t = _Tree()
-    t.feed(html)
-    t.finish()
-    return t
+        self._end_text()
+        while self.stack:
+            self._end_element()
+        # Characters of lower-cased text before each piece, and that text.
+        lower = [text.lower() for text in self.texts]
+        self.offsets = list(accumulate(map(len, lower), initial=0))
+        self.lower = "".join(lower)
+
+    def _sizes(self) -> tuple[int, ...]:
+        return len(self.tables), len(self.rows), len(self.cells), len(self.texts)
+
+    def _end_text(self) -> None:
+        if not self.pending:
+            return
+        text = "".join(self.pending)
+        self.pending.clear()
+        if not text.strip(HTML_SPACE) and not (self.open["pre"] or self.open["textarea"]):
+            text = "\n" if "\n" in text else " "  # blank text between elements shows as one space at most
+        self.texts.append(text)
+        self._child(text)
+
+    def _child(self, string: str | None) -> None:
+        above = self.stack[-1]
+        above.children += 1
+        if above.children == 1:
+            above.string = string
+
+    def _end_element(self) -> None:
+        element = self.stack.pop()
+        self.open[element.tag] -= 1
+        element.last = self._sizes()
+        if element.parent and element.parent.children == 1:
+            element.parent.string = element.sole_string
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        self._end_text()
+        self._child(None)
+        element = _Element(tag, self.stack[-1])
+        self.stack.append(element)
+        self.open[tag] += 1
+        if tag in HEADING_TAGS:
+            self.headings.append(element)
+        elif tag == "table":
+            self.tables.append(element)
+        elif tag == "tr":
+            self.rows.append(element)
+        elif tag in CELL_TAGS:
+            self.cells.append(element)
+        element.first = self._sizes()
+        if tag in VOID_ELEMENTS:
+            self._end_element()
 
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_ELEMENTS:
+            self._end_element()
 
-class Document:
-    """A parsed document with the lookups the locator needs."""
+    def handle_endtag(self, tag: str) -> None:
+        self._end_text()
+        if self.open[tag] > 0:
+            while self.stack[-1].tag != tag:
+                self._end_element()
+            self._end_element()
 
-    def __init__(self, html: str):
-        self.t = parse_tree(html)
-        tags = self.t.tags
-        self.tables = [i for i in range(1, len(tags)) if tags[i] == "table"]
-        self.table_starts = [self.t.start[i] for i in self.tables]
-        self._sole: dict[int, str | None] = {}
-        self._text: dict[int, str] = {}
-
-    def sole_string(self, idx: int) -> str | None:
-        if idx in self._sole:
-            return self._sole[idx]
-        # Walk down single-child chains iteratively.
-        chain = []
-        cur = idx
-        result = None
-        while True:
-            if cur in self._sole:
-                result = self._sole[cur]
-                break
-            chain.append(cur)
-            kids = self.t.children[cur]
-            if len(kids) != 1:
-                result = None
-                break
-            kid = kids[0]
-            if isinstance(kid, tuple):
-                result = kid[1]
-                break
-            cur = kid
-        for c in chain:
-            self._sole[c] = result
-        return result
-
-    def strings(self, idx: int):
-        """Text fragments under an element, in document order."""
-        stack = [idx]
-        out = []
-        while stack:
-            node = stack.pop()
-            if isinstance(node, tuple):
-                if node[0] == TEXT:
-                    out.append(node[1])
-                continue
-            stack.extend(reversed(self.t.children[node]))
-        return out
+    def handle_data(self, data: str) -> None:
+        self.pending.append(data)
 
-    def text(self, idx: int) -> str:
-        if idx not in self._text:
-            self._text[idx] = "".join(self.strings(idx))
-        return self._text[idx]
+    def handle_comment(self, data: str) -> None:
+        self._end_text()
+        self._child(None)
 
-    def stripped_text(self, idx: int) -> str:
-        return "".join(s.strip() for s in self.strings(idx) if s.strip())
+    def unknown_decl(self, data: str) -> None:
+        self.handle_comment(data)
 
-    def first_table_under(self, idx: int) -> int | None:
-        lo, hi = self.t.start[idx], self.t.end[idx]
-        k = bisect_right(self.table_starts, lo)
-        if k < len(self.tables) and self.table_starts[k] <= hi:
-            return k
-        return None
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # of no known kind; browsers read it as a comment
+            return self.parse_bogus_comment(i)
 
-    def descendants(self, idx: int, names: frozenset) -> list[int]:
-        # Element indices are assigned in preorder, so a subtree is a range.
-        tags = self.t.tags
-        return [i for i in range(idx + 1, self.t.end[idx] + 1) if tags[i] in names]
-
-    def locate(self, keywords: list[str], fallback_label: str):
+    def locate(self, keywords: list[str], fallback_label: str) -> tuple[int | None, str | None]:
         """(table position, source section) of the first matching table."""
-        candidates = [i for i in range(1, len(self.t.tags)) if self.t.tags[i] in HEADING_TAGS]
-        for kw in keywords:
-            pattern = re.compile(kw, re.I)
-            for el in candidates:
-                s = self.sole_string(el)
-                if s is not None and pattern.search(s):
-                    k = self.first_table_under(self.t.parent[el])
-                    if k is not None:
-                        return k, kw
-        for k, tbl in enumerate(self.tables):
-            low = self.text(tbl).lower()
-            if any(kw in low for kw in keywords):
-                return k, fallback_label
+        named = [(h.sole_string.lower(), h.parent) for h in self.headings if h.sole_string]
+        for keyword in keywords:
+            for string, parent in named:
+                if keyword in string and parent.first[0] < parent.last[0]:
+                    return parent.first[0], keyword
+        places = []
+        for keyword in keywords:
+            found, at = [], self.lower.find(keyword)
+            while at >= 0:
+                found.append(at)
+                at = self.lower.find(keyword, at + 1)
+            places.append((len(keyword), found))
+        for k, table in enumerate(self.tables):
+            start, end = self.offsets[table.first[3]], self.offsets[table.last[3]]
+            for size, found in places:
+                i = bisect_left(found, start)
+                if i < len(found) and found[i] + size <= end:
+                    return k, fallback_label
         return None, None
 
     def grid(self, table_pos: int) -> list[list[str]]:
         """Rows (descendant tr) of cells (descendant td and th), as cell text:
         fragments stripped of white space and joined with nothing between."""
-        tbl = self.tables[table_pos]
-        rows = self.descendants(tbl, frozenset(["tr"]))
-        return [[self.stripped_text(c) for c in self.descendants(r, frozenset(["td", "th"]))] for r in rows]
+        table = self.tables[table_pos]
+        rows = self.rows[table.first[1] : table.last[1]]
+        return [["".join(map(str.strip, self.texts[c.first[3] : c.last[3]])) for c in self.cells[r.first[2] : r.last[2]]] for r in rows]
 
 
 LOCATED_SCHEMA = (
@@ -260,11 +226,22 @@ def locate_document(html: str) -> list[tuple]:
 def locate_batches(batches):
     """``mapInArrow`` body: (filing_url, html) batches to located-table rows.
 
-    One document at a time is held as Python objects, however many a batch has.
+    One document at a time is held as Python objects, however many a batch has, and
+    rows are handed on whenever they add up to ``BATCH_CHARS`` of text.
     """
+    rows, size = [], 0
     for batch in batches:
         for url, html in zip(batch.column("filing_url"), batch.column("html")):
             html = html.as_py()
             found = [(None,) * 6] if html is None else locate_document(html)
-            columns = [[url.as_py()] * len(found), *map(list, zip(*found))]
-            yield pa.RecordBatch.from_pydict(dict(zip(_ARROW_SCHEMA.names, columns)), schema=_ARROW_SCHEMA)
+            rows += [(url.as_py(), *one) for one in found]
+            size += sum(len(cell) for *_, grid, _ in found for row in grid or () for cell in row)
+            if size >= BATCH_CHARS:
+                yield _batch(rows)
+                rows, size = [], 0
+    if rows:
+        yield _batch(rows)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict(dict(zip(_ARROW_SCHEMA.names, map(list, zip(*rows)))), schema=_ARROW_SCHEMA)

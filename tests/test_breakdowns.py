@@ -128,3 +128,26 @@ def test_uncovered_year_and_missing_document(spark, scratch):
     assert len(covered) == 2
     missing = jobs.missing_reports(spark, base, as_of="2024-06-30").collect()
     assert sorted(m.type for m in missing) == ["error", "geographic", "geographic"]
+
+
+def test_a_comment_is_no_text():
+    table = "<table><tr><td>a</td></tr></table>"
+    assert _locate(f"<div><p><!--segment information--></p>{table}</div>") == (None, None)
+    assert _locate(f"<div><p>Segment information<!-- x --></p>{table}</div>") == (None, None)
+
+
+def test_broken_markup_is_read_in_one_pass():
+    import time
+
+    start = time.monotonic()
+    assert _locate("<div><h2>Segment Information</h2>" + "</b>" * 80_000 + "<table><tr><td>a") == (0, "segment information")
+    assert _locate("<table><tr><td>" * 5_000 + "operating segments") == (0, "segment_table")
+    assert time.monotonic() - start < 5  # it takes well under a second; a search of all open tags takes minutes
+    for odd in ("<![foo[bar]]>", "<![if x]>", "<![CDATA[x]]>", "<!doctype x>", "<!>", "<![", "<?x"):
+        html = f"<p>a{odd}</p><p>Segment Information</p><table><tr><td>1</td></tr></table>"
+        assert locate_document(html)[0][1], odd
+
+
+def test_rows_of_nested_tables_belong_to_both():
+    doc = Document("<table><tr><td>a<table><tr><td> b </td><th>c</th></tr></table></td></tr></table>")
+    assert doc.grid(0) == [["abc", "b", "c"], ["b", "c"]] and doc.grid(1) == [["b", "c"]]

@@ -6,8 +6,9 @@ sum of densities hold the article. The lowest density on the way from there up
 to the body is the page's threshold: what lies beside the article and reaches it
 belongs to the text as well. Elements that are never article text (menus,
 scripts and the like) are left out first. So are forms and elements whose class
-or id speaks of notices, adverts, comments and so on, unless hardly any text is
-left without them: then such a mark is on a wrapper around the article.
+or id speaks of notices, adverts, comments and so on, unless no paragraph is left
+without them: then such a mark is on a wrapper around the article. Of a header only
+the headings count.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ ENDS = {
     "option": ({"option"}, {"select"}),
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-LEAST_REST = 0.1  # share of a page's text outside links that is left without the marked elements
+PARAGRAPH = 40  # characters outside links that make a block a paragraph; any text does in an article element
 FORM = "<form>"  # the mark of forms
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -120,6 +121,12 @@ class _Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.children.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # of no known kind; browsers read it as a comment
+            return self.parse_bogus_comment(i)
+
 
 def _beside(tag: str, attrs: list) -> bool:
     for name, value in attrs:
@@ -148,27 +155,32 @@ def _marks(tag: str, attrs: list) -> frozenset[str]:
 
 
 def _skip_marked(root: Node) -> None:
-    """Skip marked elements, except for marks without which hardly any text would be left."""
+    """Skip marked elements, except for marks without which no paragraph would be left."""
     nodes = _nodes(root)
     if not any(node.marks for node in nodes):
         return
     held = {node: sum(len(c.strip()) for c in node.children if isinstance(c, str)) for node in nodes}  # characters outside links
+    paragraphs = dict.fromkeys(nodes, 0)
     for node in reversed(nodes):
         if node.name == "a":
             held[node] = 0
-        elif node.parent:
+        elif node.name not in INLINE and held[node] >= (1 if node.name in ("article", "main") else PARAGRAPH):
+            paragraphs[node] += 1
+            held[node] = 0  # so that it does not make the elements around it paragraphs, too
+        if node.parent:
             held[node.parent] += held[node]
+            paragraphs[node.parent] += paragraphs[node]
     refuted: set[str] = set()
     while True:
-        marked, rest, todo = [], held[root], [root]
+        marked, rest, todo = [], paragraphs[root], [root]
         for node in todo:
             if node.marks and refuted.isdisjoint(node.marks):
                 marked.append(node)
-                rest -= held[node]
+                rest -= paragraphs[node]
             else:
                 todo += [c for c in node.children if isinstance(c, Node) and not c.skipped]
-        largest = max(marked, key=held.get, default=None)
-        if largest is None or not held[largest] or rest >= LEAST_REST * held[root]:
+        largest = max(marked, key=paragraphs.get, default=None)
+        if rest or largest is None or not paragraphs[largest]:
             break
         refuted |= largest.marks
     for node in marked:
@@ -221,6 +233,8 @@ def _blocks(top: Node, keep) -> Iterator[str]:
             continue
         elif item.name == "br":
             words.append(" ")
+        elif item.name == "header":
+            todo += [part for n in reversed(_nodes(item)) if n.name in HEADINGS for part in (None, n, None)]
         else:
             edge = [] if item.name in INLINE else [None]
             todo += [*edge, *reversed(item.children), *edge]

@@ -333,3 +333,22 @@ def test_wrappers_around_the_article_keep_it(wrapper):
 def test_jobs_take_tables_with_nulls_and_repeats(spark, job):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert getattr(jobs, job)(spark, folder).count() > 0
+
+
+def test_article_is_kept_however_long_the_comments_are():
+    article = ["The river rose by two metres during the night.", "Nobody was hurt, said the mayor on Tuesday morning.", "Schools open again tomorrow at nine."]
+    comments = "".join(f"<div class='comment'><p>Reader {i} has a long opinion about the river and the mayor. {'So it goes. ' * 9}</p></div>" for i in range(20))
+    page = f"<body><div>{''.join(f'<p>{p}</p>' for p in article)}</div><div id='comments'>{comments}</div></body>"
+    assert main_text.main_text(page) == "\n".join(article)
+
+
+def test_only_headings_of_a_header_are_text():
+    body = "".join(f"<p>Paragraph {i} of the article, which says a little more than the last one did.</p>" for i in range(4))
+    for around in ("main", "div", "article"):
+        page = f"<body><{around}><header><span>Daily Example, est. 1900, all the news</span><h1>Flood</h1></header>{body}</{around}></body>"
+        assert main_text.main_text(page).split("\n")[:2] == ["Flood", "Paragraph 0 of the article, which says a little more than the last one did."]
+
+
+@pytest.mark.parametrize("odd", ["<![foo[bar]]>", "<![if x]>", "<![CDATA[x", "<!", "<![", "<!-- x", "</", "<?", "&#xFFFFFFFF;", "<a b='"])
+def test_broken_markup_never_ends_the_job(odd):
+    assert main_text.main_text(f"<p>Some text.</p>{odd}").startswith("Some text.")

@@ -21,6 +21,7 @@ from ledgerlens.operators import filings as fi
 from ledgerlens.operators import quality as qa
 from ledgerlens.operators import statements as st
 from ledgerlens.session import as_of_column, shared_dir
+from ledgerlens.sinks.files import write_in_order
 from ledgerlens.sources import documents as docs
 from ledgerlens.sources.landed import LandedOf, opened
 from ledgerlens.sources.landed import current_landings as _current_landings
@@ -125,17 +126,25 @@ class Inputs:
     def revenue(self) -> DataFrame:
         return fa.value_per_year(self.facts, "first").filter(F.col("metric") == "revenue")
 
-    def validation(self, **options) -> DataFrame:
+    def validation(self, tolerance: float = config.BREAKDOWN_TOLERANCE, **options) -> DataFrame:
         sums = bd.breakdown_sums(self.breakdown.breakdowns(), **options)
-        return bd.reconcile(sums, self.revenue())
+        return bd.reconcile(sums, self.revenue(), tolerance)
 
 
-def feed_tables(spark, data_dir, out_dir, as_of=None) -> dict[str, DataFrame]:
-    """Write the filing index, the financial table and the breakdowns of a folder as Parquet, and read them back."""
-    i = Inputs(spark, data_dir, as_of)
-    tables = {"filing_index": i.index, "financial_facts": i.facts, "segment_geo_breakdowns": i.breakdown.breakdowns()}
-    for name, table in tables.items():
-        table.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+def feed_tables(spark, data_dir, out_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK) -> dict[str, DataFrame]:
+    """Write the filing index, the financial table and the breakdowns of a folder as Parquet, and read them back.
+
+    Files list companies by CIK: filings newest first, facts in the standard order,
+    breakdowns by filing and row.
+    """
+    i = Inputs(spark, data_dir, as_of, years_back)
+    tables = {
+        "filing_index": (i.index, [F.desc("filing_date"), "src_pos"]),
+        "financial_facts": (i.facts, fa.standard_order()),
+        "segment_geo_breakdowns": (i.breakdown.breakdowns(), ["kind", F.desc("filing_date"), "filing_url", "row_pos", "year"]),
+    }
+    for name, (table, order) in tables.items():
+        write_in_order(table, f"{out_dir}/{name}", "cik", *order)
     return {name: spark.read.parquet(f"{out_dir}/{name}") for name in tables}
 
 
@@ -226,20 +235,20 @@ def filing_index_failures(spark, data_dir, as_of=None, years_back=config.DEFAULT
     return status.select("cik", F.lit("submissions").alias("stage"), "reason", "error")
 
 
-def latest_filings(spark, data_dir, as_of=None, n=10):
+def latest_filings(spark, data_dir, as_of=None, n=10, years_back=config.DEFAULT_YEARS_BACK):
     """Each company's ten most recent indexed filings."""
-    return fi.latest_filings(Inputs(spark, data_dir, as_of).index, n)
+    return fi.latest_filings(Inputs(spark, data_dir, as_of, years_back).index, n)
 
 
-def filing_fiscal_year(spark, data_dir, as_of=None):
+def filing_fiscal_year(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Filing index with fiscal years filled from the facts citing each filing."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return fi.filing_fiscal_year(i.index, i.facts)
 
 
-def document_manifest(spark, data_dir, as_of=None):
+def document_manifest(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Annual filings' document URLs with their landing state."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return fi.document_manifest(i.index, i.landed.filing_docs)
 
 
@@ -249,206 +258,206 @@ def financial_facts(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS
     return Inputs(spark, data_dir, as_of, years_back).facts
 
 
-def financial_facts_usd_only(spark, data_dir, as_of=None):
+def financial_facts_usd_only(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Financial table restricted to US-dollar facts."""
-    return fa.usd_only(Inputs(spark, data_dir, as_of).facts)
+    return fa.usd_only(Inputs(spark, data_dir, as_of, years_back).facts)
 
 
-def financial_facts_fallback_tags(spark, data_dir, as_of=None):
+def financial_facts_fallback_tags(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Financial table from the best-priority alternate tag per group."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return fa.fallback_facts(i.landed.fact_docs, i.as_of, i.years_back)
 
 
-def first_value_per_year(spark, data_dir, as_of=None):
+def first_value_per_year(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """First-listed annual fact per (cik, fiscal_year, metric)."""
-    return fa.value_per_year(Inputs(spark, data_dir, as_of).facts, "first")
+    return fa.value_per_year(Inputs(spark, data_dir, as_of, years_back).facts, "first")
 
 
-def latest_filed_value_per_year(spark, data_dir, as_of=None):
+def latest_filed_value_per_year(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Latest-filed annual fact per (cik, fiscal_year, metric)."""
-    return fa.value_per_year(Inputs(spark, data_dir, as_of).facts, "latest_filed")
+    return fa.value_per_year(Inputs(spark, data_dir, as_of, years_back).facts, "latest_filed")
 
 
-def metric_year_panel(spark, data_dir, as_of=None):
+def metric_year_panel(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """First-reported value of each metric per company year, side by side."""
-    return fa.metric_year_panel(Inputs(spark, data_dir, as_of).facts)
+    return fa.metric_year_panel(Inputs(spark, data_dir, as_of, years_back).facts)
 
 
-def restatement_differences(spark, data_dir, as_of=None):
+def restatement_differences(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Company years whose first-listed and latest-filed values differ."""
-    return fa.restatement_differences(Inputs(spark, data_dir, as_of).facts)
+    return fa.restatement_differences(Inputs(spark, data_dir, as_of, years_back).facts)
 
 
-def fact_coverage(spark, data_dir, as_of=None):
+def fact_coverage(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Fiscal years and metrics covered by each company's annual facts."""
-    return fa.fact_coverage(Inputs(spark, data_dir, as_of).facts)
+    return fa.fact_coverage(Inputs(spark, data_dir, as_of, years_back).facts)
 
 
-def latest_facts(spark, data_dir, as_of=None, n=20):
+def latest_facts(spark, data_dir, as_of=None, n=20, years_back=config.DEFAULT_YEARS_BACK):
     """Each company's first twenty facts in the standard order."""
-    return fa.latest_facts(Inputs(spark, data_dir, as_of).facts, n)
+    return fa.latest_facts(Inputs(spark, data_dir, as_of, years_back).facts, n)
 
 
 # ---------------------------------------------------------------- statement analysis
-def financial_ratios(spark, data_dir, as_of=None):
+def financial_ratios(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Free cash flow, margins, returns, leverage and growth per fiscal year end."""
-    return st.financial_ratios(Inputs(spark, data_dir, as_of).facts)
+    return st.financial_ratios(Inputs(spark, data_dir, as_of, years_back).facts)
 
 
-def point_in_time_fundamentals(spark, data_dir, as_of=None):
+def point_in_time_fundamentals(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Newest annual figures known at each month end, without look-ahead."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return st.point_in_time_fundamentals(i.facts, i.as_of)
 
 
-def quarterly_revenue_panel(spark, data_dir, as_of=None):
+def quarterly_revenue_panel(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Quarterly and full-year revenue side by side per fiscal year."""
-    return st.quarterly_revenue_panel(Inputs(spark, data_dir, as_of).facts)
+    return st.quarterly_revenue_panel(Inputs(spark, data_dir, as_of, years_back).facts)
 
 
 # ---------------------------------------------------------------- quality
-def balance_sheet_check(spark, data_dir, as_of=None, tolerance=config.BALANCE_TOLERANCE):
+def balance_sheet_check(spark, data_dir, as_of=None, tolerance=config.BALANCE_TOLERANCE, years_back=config.DEFAULT_YEARS_BACK):
     """Assets against liabilities plus equity per company year."""
-    return qa.balance_sheet_check(Inputs(spark, data_dir, as_of).facts, tolerance)
+    return qa.balance_sheet_check(Inputs(spark, data_dir, as_of, years_back).facts, tolerance)
 
 
-def balance_sheet_check_latest_period(spark, data_dir, as_of=None, tolerance=config.BALANCE_TOLERANCE):
+def balance_sheet_check_latest_period(spark, data_dir, as_of=None, tolerance=config.BALANCE_TOLERANCE, years_back=config.DEFAULT_YEARS_BACK):
     """Balance-sheet check on the latest-period pick."""
-    return qa.balance_sheet_check(Inputs(spark, data_dir, as_of).facts, tolerance, rule="latest_period")
+    return qa.balance_sheet_check(Inputs(spark, data_dir, as_of, years_back).facts, tolerance, rule="latest_period")
 
 
-def unbalanced_balance_sheets(spark, data_dir, as_of=None, tolerance=config.BALANCE_TOLERANCE):
+def unbalanced_balance_sheets(spark, data_dir, as_of=None, tolerance=config.BALANCE_TOLERANCE, years_back=config.DEFAULT_YEARS_BACK):
     """Failed balance-sheet findings across all companies."""
-    return qa.unbalanced_balance_sheets(Inputs(spark, data_dir, as_of).facts, tolerance)
+    return qa.unbalanced_balance_sheets(Inputs(spark, data_dir, as_of, years_back).facts, tolerance)
 
 
-def balance_pick_disagreements(spark, data_dir, as_of=None):
+def balance_pick_disagreements(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Company years whose balance verdict depends on the pick rule."""
-    return qa.balance_pick_disagreements(Inputs(spark, data_dir, as_of).facts)
+    return qa.balance_pick_disagreements(Inputs(spark, data_dir, as_of, years_back).facts)
 
 
-def required_cashflow_metrics(spark, data_dir, as_of=None):
+def required_cashflow_metrics(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Companies lacking an annual metric the cash-flow check requires."""
-    return qa.required_metrics(Inputs(spark, data_dir, as_of).facts_status)
+    return qa.required_metrics(Inputs(spark, data_dir, as_of, years_back).facts_status)
 
 
-def cash_by_year(spark, data_dir, as_of=None):
+def cash_by_year(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Latest-filed ocf, icf, fcf, cash and capex per company year."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return qa.cash_by_year(i.facts, i.facts_status)
 
 
-def cashflow_check_coded(spark, data_dir, as_of=None, tolerance=config.CASHFLOW_TOLERANCE):
+def cashflow_check_coded(spark, data_dir, as_of=None, tolerance=config.CASHFLOW_TOLERANCE, years_back=config.DEFAULT_YEARS_BACK):
     """Cash-flow check: ocf - |capex| against financing cash flow."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return qa.cashflow_check(i.facts, i.facts_status, "coded", tolerance)
 
 
-def cashflow_check_documented(spark, data_dir, as_of=None, tolerance=config.CASHFLOW_TOLERANCE):
+def cashflow_check_documented(spark, data_dir, as_of=None, tolerance=config.CASHFLOW_TOLERANCE, years_back=config.DEFAULT_YEARS_BACK):
     """Cash-flow check: ocf + icf + fcf against the change in cash."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return qa.cashflow_check(i.facts, i.facts_status, "documented", tolerance)
 
 
-def cashflow_check_latest_period(spark, data_dir, as_of=None, tolerance=config.CASHFLOW_TOLERANCE):
+def cashflow_check_latest_period(spark, data_dir, as_of=None, tolerance=config.CASHFLOW_TOLERANCE, years_back=config.DEFAULT_YEARS_BACK):
     """Coded cash-flow check on the latest-period pick."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return qa.cashflow_check(i.facts, i.facts_status, "coded", tolerance, pick="latest_period")
 
 
-def cashflow_rule_disagreements(spark, data_dir, as_of=None):
+def cashflow_rule_disagreements(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Company years where the two cash-flow rules disagree."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return qa.cashflow_rule_disagreements(i.facts, i.facts_status)
 
 
-def financial_quality_report(spark, data_dir, as_of=None):
+def financial_quality_report(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Per-company ordered quality report (coded cash-flow rule)."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return qa.quality_report(i.facts, i.facts_status, "coded")
 
 
-def financial_quality_report_documented(spark, data_dir, as_of=None):
+def financial_quality_report_documented(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Per-company ordered quality report (documented cash-flow rule)."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return qa.quality_report(i.facts, i.facts_status, "documented")
 
 
-def quality_summary_by_company(spark, data_dir, as_of=None):
+def quality_summary_by_company(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Quality findings counted per company, check and status."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return qa.quality_summary(qa.quality_report(i.facts, i.facts_status, "coded"))
 
 
 # ---------------------------------------------------------------- breakdowns
-def breakdown_table_location(spark, data_dir, as_of=None):
+def breakdown_table_location(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Where each annual report's segment and geographic tables were found."""
-    return Inputs(spark, data_dir, as_of).breakdown.table_location()
+    return Inputs(spark, data_dir, as_of, years_back).breakdown.table_location()
 
 
-def breakdown_cells(spark, data_dir, as_of=None):
+def breakdown_cells(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Cell grid of every located breakdown table, with parsed amounts."""
-    return Inputs(spark, data_dir, as_of).breakdown.cells()
+    return Inputs(spark, data_dir, as_of, years_back).breakdown.cells()
 
 
-def segment_geo_breakdowns(spark, data_dir, as_of=None):
+def segment_geo_breakdowns(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Segment and geographic revenue rows of every annual report, long form."""
-    return Inputs(spark, data_dir, as_of).breakdown.breakdowns()
+    return Inputs(spark, data_dir, as_of, years_back).breakdown.breakdowns()
 
 
-def breakdown_wide(spark, data_dir, as_of=None):
+def breakdown_wide(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Breakdown rows with a year-to-value map (the wide layout)."""
-    return Inputs(spark, data_dir, as_of).breakdown.wide()
+    return Inputs(spark, data_dir, as_of, years_back).breakdown.wide()
 
 
-def revenue_mix(spark, data_dir, as_of=None):
+def revenue_mix(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Share of each segment and region in a company's revenue of a year."""
-    return bd.revenue_mix(Inputs(spark, data_dir, as_of).breakdown.breakdowns())
+    return bd.revenue_mix(Inputs(spark, data_dir, as_of, years_back).breakdown.breakdowns())
 
 
-def missing_reports(spark, data_dir, as_of=None):
+def missing_reports(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Annual reports whose document or breakdown tables are missing."""
-    return Inputs(spark, data_dir, as_of).breakdown.missing_reports()
+    return Inputs(spark, data_dir, as_of, years_back).breakdown.missing_reports()
 
 
-def document_coverage(spark, data_dir, as_of=None):
+def document_coverage(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Per company: landed documents, located and parsed breakdown tables."""
-    return Inputs(spark, data_dir, as_of).breakdown.coverage()
+    return Inputs(spark, data_dir, as_of, years_back).breakdown.coverage()
 
 
-def breakdown_sums(spark, data_dir, as_of=None):
+def breakdown_sums(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Breakdown totals per company, kind, filing date and year."""
-    return bd.breakdown_sums(Inputs(spark, data_dir, as_of).breakdown.breakdowns())
+    return bd.breakdown_sums(Inputs(spark, data_dir, as_of, years_back).breakdown.breakdowns())
 
 
-def breakdown_validation(spark, data_dir, as_of=None):
-    """Breakdown totals reconciled with reported revenue (3%)."""
-    return Inputs(spark, data_dir, as_of).validation().select(*bd.VALIDATION_COLUMNS)
+def breakdown_validation(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK, tolerance=config.BREAKDOWN_TOLERANCE):
+    """Breakdown totals reconciled with reported revenue, within ``tolerance`` percent."""
+    return Inputs(spark, data_dir, as_of, years_back).validation(tolerance).select(*bd.VALIDATION_COLUMNS)
 
 
-def breakdown_validation_drop_totals(spark, data_dir, as_of=None):
+def breakdown_validation_drop_totals(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Reconciliation without rows named Total."""
-    return Inputs(spark, data_dir, as_of).validation(drop_totals=True).select(*bd.VALIDATION_COLUMNS)
+    return Inputs(spark, data_dir, as_of, years_back).validation(drop_totals=True).select(*bd.VALIDATION_COLUMNS)
 
 
-def breakdown_validation_scaled(spark, data_dir, as_of=None, amount_scale=1_000_000):
+def breakdown_validation_scaled(spark, data_dir, as_of=None, amount_scale=1_000_000, years_back=config.DEFAULT_YEARS_BACK):
     """Reconciliation with table amounts scaled (millions by default)."""
-    return Inputs(spark, data_dir, as_of).validation(amount_scale=amount_scale).select(*bd.VALIDATION_COLUMNS)
+    return Inputs(spark, data_dir, as_of, years_back).validation(amount_scale=amount_scale).select(*bd.VALIDATION_COLUMNS)
 
 
-def breakdown_validation_covered_years(spark, data_dir, as_of=None):
+def breakdown_validation_covered_years(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Reconciliation of only the years a filing's table shows."""
-    return Inputs(spark, data_dir, as_of).validation(covered_years_only=True).select(*bd.VALIDATION_COLUMNS)
+    return Inputs(spark, data_dir, as_of, years_back).validation(covered_years_only=True).select(*bd.VALIDATION_COLUMNS)
 
 
-def breakdown_validation_by_filing(spark, data_dir, as_of=None):
+def breakdown_validation_by_filing(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Reconciliation per filing instead of per filing date."""
-    v = Inputs(spark, data_dir, as_of).validation(by="filing_url")
+    v = Inputs(spark, data_dir, as_of, years_back).validation(by="filing_url")
     return v.select("cik", "kind", "filing_url", *bd.VALIDATION_COLUMNS[2:])
 
 
-def reconciliation_failure_causes(spark, data_dir, as_of=None):
+def reconciliation_failure_causes(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Likely cause of each failed revenue reconciliation."""
-    i = Inputs(spark, data_dir, as_of)
+    i = Inputs(spark, data_dir, as_of, years_back)
     return bd.failure_causes(i.validation(), i.breakdown.breakdowns(), i.validation(drop_totals=True))

@@ -8,6 +8,7 @@ of each file, the row with the greatest ``landed_at``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ TABLES = [
     "filing_docs",
 ]
 
+NAMED = 1000  # companies that a run may name one by one
+
 # doc_path of a filing document: <CIK digits>/<18-digit accession>/<document>
 DOC_PATH_PATTERN = r"^[0-9]+/[0-9]{18}/.+$"
 
@@ -59,15 +62,26 @@ class Landed:
 
 @dataclass
 class LandedOf(Landed):
-    """The landed tables with the company files of some companies only."""
+    """The landed tables with the company files of some companies only.
+
+    Up to ``NAMED`` companies are looked for by file name, so that row groups without
+    them are skipped; more are joined.
+    """
 
     whole: Landed
     companies: DataFrame
 
+    @cached_property
+    def _few(self) -> list[str] | None:
+        found = self.companies.where("cik is not null").distinct().limit(NAMED + 1).collect()
+        return [f"CIK{cik}.json" for (cik,) in found] if len(found) <= NAMED else None
+
     def table(self, name: str) -> DataFrame:
         docs = self.whole.table(name)
         if name not in ("submission_docs", "fact_docs"):
             return docs
+        if self._few is not None:
+            return docs.where(F.col("file_name").isin(self._few))
         own = self.companies.where("cik is not null").distinct()
         return docs.withColumn("cik", cik_from_file_name("file_name")).join(own, "cik", "left_semi").select(*docs.columns)
 

@@ -8,6 +8,7 @@ were fetched. ``as_of`` defaults to the session conf
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from ledgerlens.sources.landed import current_landings as _current_landings
 
 
 MATERIALIZE_CONF = "spark.ledgerlens.materialize"
+BUCKETS_CONF = "spark.ledgerlens.buckets"
 
 SUBS_STATUS_COLUMNS = ["cik", "file_name", "landed_at", "reason", "error", "n_filings"]
 FACTS_STATUS_COLUMNS = ["cik", "file_name", "landed_at", "reason", "error", "n_facts", "annual_metrics"]
@@ -69,13 +71,26 @@ class Inputs:
             self._cache[key] = build()
         return self._cache[key]
 
-    def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once for this run and read it back."""
+    def _stage(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Write ``df`` once for this run and read it back.
+
+        With ``by`` and the session conf ``spark.ledgerlens.buckets``, rows are dealt to
+        so many buckets by that column as they are written. Later aggregates, windows
+        and joins by it then need no shuffle, which pays off for large tables. That takes
+        a table in the session's own catalog; with one that outlives the session, rows
+        are written as they come.
+        """
         if not self.materialize:
             return df
         if self._dir is None:
             self._dir = shared_dir(self.spark, "stage")
         path = f"{self._dir}/{name}"
+        buckets = int(self.spark.conf.get(BUCKETS_CONF, "0"))
+        if by and buckets and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            table = f"ledgerlens_{name}_{uuid.uuid4().hex}"
+            dealt = df.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(by)
+            dealt.option("path", path).saveAsTable(table)
+            return self.spark.table(table)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -105,7 +120,7 @@ class Inputs:
             rows, status = fa.financial_facts_with_status(
                 self.landed.fact_docs, self.as_of, self.years_back, stage=parsed
             )
-            return self._stage("financial", rows), status.select(*FACTS_STATUS_COLUMNS)
+            return self._stage("financial", rows, by="cik"), status.select(*FACTS_STATUS_COLUMNS)
 
         return self._memo("facts", build)
 

@@ -156,3 +156,14 @@ def test_run_totals_are_counted_while_writing(spark, base, tmp_path):
     assert runs.ledger_totals(spark, out) == {"successes": 1, "failures": 1, "financial_records": 26, "filings_count": 14}
     runs.batch_run_resume(spark, base, ledger_dir=out)
     assert runs.ledger_totals(spark, out) == {"successes": 1, "failures": 1, "financial_records": 26, "filings_count": 14}
+
+
+def test_bucketed_facts_are_not_shuffled_by_company_again(spark, base, inputs):
+    spark.conf.set(jobs.BUCKETS_CONF, "4")
+    try:
+        i = jobs.Inputs(spark, base)
+        picks = fa.value_per_year(i.facts, "first")
+        assert "Bucketed: true" in picks._jdf.queryExecution().toString() and "Exchange" not in picks._jdf.queryExecution().toString()
+        assert sorted(picks.collect()) == sorted(fa.value_per_year(inputs.facts, "first").collect())
+    finally:
+        spark.conf.unset(jobs.BUCKETS_CONF)

@@ -18,37 +18,49 @@ QUARTERS = ["Q1", "Q2", "Q3"]
 YEAR_APART = (350, 380)
 
 
-def financial_ratios(facts: DataFrame) -> DataFrame:
-    """Free cash flow, margins, return on assets, leverage and growth per fiscal year end.
+def ratio(part: Column, whole: Column) -> Column:
+    """``part`` over ``whole``, each a value with its unit: null where one is missing, units differ or ``whole`` is not above 0."""
+    fits = (part["unit"] == whole["unit"]) & (whole["value"] > 0)
+    return F.when(fits, part["value"].cast("double") / whole["value"].cast("double"))
 
-    A restated value replaces the original. A ratio is null where an input is
-    missing, units differ, or the divisor is not above 0.
-    """
+
+def difference(a: Column, b: Column) -> Column:
+    """``a - b`` of two values in the same unit, with that unit; else a null value."""
+    value = F.when(a["unit"] == b["unit"], a["value"] - b["value"])
+    return F.struct(value.alias("value"), a["unit"].alias("unit"))
+
+
+def year_ends(facts: DataFrame) -> DataFrame:
+    """Per company and fiscal year end, the latest filed value of each metric with its unit."""
     key = pick_key("latest_filed")
     used = ["revenue", "operating_income", "net_income", "assets", "liabilities", "ocf", "capex"]
     hits = {m: F.col("metric") == m for m in used}
     picks = [F.max_by(F.when(hit, F.struct("value", "unit")), F.when(hit, key)).alias(m) for m, hit in hits.items()]
+    free = F.when(F.col("ocf.unit") == F.col("capex.unit"), F.col("ocf.value") - F.abs("capex.value"))
     years = facts.filter("fiscal_period = 'FY'").groupBy("cik", "end_date").agg(*picks)
-    near, far = YEAR_APART
-    before = Window.partitionBy("cik").orderBy(F.unix_date("end_date")).rangeBetween(-far, -near)
-    years = years.withColumn("earlier", F.last("revenue").over(before))
+    return years.withColumn("free_cash_flow", free.cast(config.AMOUNT))
 
-    def ratio(part: str, whole: str) -> Column:
-        a, b = F.col(part), F.col(whole)
-        fits = (a["unit"] == b["unit"]) & (b["value"] > 0)
-        return F.when(fits, a["value"].cast("double") / b["value"].cast("double"))
 
-    free = F.when(F.col("ocf.unit") == F.col("capex.unit"), F.col("ocf.value") - F.abs("capex.value"))
+def financial_ratios(facts: DataFrame) -> DataFrame:
+    """Free cash flow, margins, return on assets, leverage and growth per fiscal year end.
+
+    A restated value replaces the original. A ratio is null where an input is
+    missing, units differ, or the divisor is not above 0.
+    """
+    near, far = YEAR_APART
+    before = Window.partitionBy("cik").orderBy(F.unix_date("end_date")).rangeBetween(-far, -near)
+    years = year_ends(facts).withColumn("earlier", F.last("revenue").over(before))
+    of = lambda part, whole: ratio(F.col(part), F.col(whole))
     return years.select(
         "cik",
         "end_date",
         F.col("revenue.value").alias("revenue"),
-        free.cast(config.AMOUNT).alias("free_cash_flow"),
-        ratio("operating_income", "revenue").alias("operating_margin"),
-        ratio("net_income", "revenue").alias("net_margin"),
-        ratio("net_income", "assets").alias("return_on_assets"),
-        ratio("liabilities", "assets").alias("liabilities_to_assets"),
-        (ratio("revenue", "earlier") - 1).alias("revenue_growth"),
+        "free_cash_flow",
+        of("operating_income", "revenue").alias("operating_margin"),
+        of("net_income", "revenue").alias("net_margin"),
+        of("net_income", "assets").alias("return_on_assets"),
+        of("liabilities", "assets").alias("liabilities_to_assets"),
+        (of("revenue", "earlier") - 1).alias("revenue_growth"),
     )
 
 
@@ -59,16 +71,22 @@ def point_in_time_fundamentals(facts: DataFrame, as_of: Column) -> DataFrame:
     figures known after each. Each such state is then repeated up to the month
     before the next, so facts are never joined with months.
     """
+    known = known_at_month_ends(facts, as_of)
+    return known.select("cik", "month_end", "period_end", *[F.col(m)["value"].alias(m) for m in config.METRIC_NAMES])
+
+
+def known_at_month_ends(facts: DataFrame, as_of: Column) -> DataFrame:
+    """``point_in_time_fundamentals`` with each figure's unit beside its value."""
     metrics = config.METRIC_NAMES
     month = F.last_day("filed_date")
     last_month = F.last_day(F.add_months(F.date_add(as_of, 1), -1))  # the last month that has ended by as_of
     known = facts.filter("fiscal_period = 'FY'").withColumn("month", month).filter(F.col("month") <= last_month)
-    newest = F.struct("filed_date", (-F.col("src_pos")).alias("pos"), "value")
+    newest = F.struct("filed_date", (-F.col("src_pos")).alias("pos"), "value", "unit")
     for_metric = [F.max(F.when((F.col("metric") == m) & F.col("end_date").isNotNull(), newest)).alias(m) for m in metrics]
     filed = known.groupBy("cik", "end_date", "month").agg(*for_metric)
 
     so_far = Window.partitionBy("cik", "end_date").orderBy("month")
-    states = filed.select("cik", "end_date", "month", *[F.max(m).over(so_far)["value"].alias(m) for m in metrics])
+    states = filed.select("cik", "end_date", "month", *[F.max(m).over(so_far).alias(m) for m in metrics])
 
     months = Window.partitionBy("cik").orderBy("month")
     upto = months.rangeBetween(Window.unboundedPreceding, Window.currentRow)

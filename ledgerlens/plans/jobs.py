@@ -20,6 +20,7 @@ from ledgerlens.operators import companies as co
 from ledgerlens.operators import facts as fa
 from ledgerlens.operators import filings as fi
 from ledgerlens.operators import quality as qa
+from ledgerlens.operators import research as rs
 from ledgerlens.operators import statements as st
 from ledgerlens.session import as_of_column, shared_dir
 from ledgerlens.sinks.files import write_in_order
@@ -326,6 +327,27 @@ def point_in_time_fundamentals(spark, data_dir, as_of=None, years_back=config.DE
     return st.point_in_time_fundamentals(i.facts, i.as_of)
 
 
+def fact_versions(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
+    """Revision history of every annual figure."""
+    return rs.fact_versions(Inputs(spark, data_dir, as_of, years_back).facts)
+
+
+def dcf_sensitivity(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
+    """Discounted cash flow value of every company over a grid of rates."""
+    return rs.dcf_sensitivity(Inputs(spark, data_dir, as_of, years_back).facts)
+
+
+def factor_ranks(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
+    """Rank of every company in each factor at each month end."""
+    i = Inputs(spark, data_dir, as_of, years_back)
+    return rs.factor_ranks(i.facts, i.as_of)
+
+
+def growth_training_set(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
+    """Features known when each annual report was filed, and next year's revenue growth."""
+    return rs.growth_training_set(Inputs(spark, data_dir, as_of, years_back).facts)
+
+
 def quarterly_revenue_panel(spark, data_dir, as_of=None, years_back=config.DEFAULT_YEARS_BACK):
     """Quarterly and full-year revenue side by side per fiscal year."""
     return st.quarterly_revenue_panel(Inputs(spark, data_dir, as_of, years_back).facts)

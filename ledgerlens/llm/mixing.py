@@ -148,20 +148,20 @@ def copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for i in frame.index[frame["keep_words"] > 0]:
+            for i in frame.index[frame["_mix_words"] > 0]:
                 words = re.finditer(r"[^ \t-\r]+", frame.at[i, "text"])
                 for n, word in enumerate(words, 1):
-                    if n == frame.at[i, "keep_words"]:
+                    if n == frame.at[i, "_mix_words"]:
                         frame.at[i, "text"] = frame.at[i, "text"][: word.end()]
                         break
-            yield frame.drop(columns="keep_words")
+            yield frame.drop(columns="_mix_words")
 
-    taken = mix.groupBy(F.col("doc_id").alias("of"), F.col("source").alias("in"), F.col("size").alias("long")).agg(
-        F.max("rounds").alias("rounds"), F.max("first").alias("first")
+    taken = mix.groupBy(F.col("doc_id").alias("_mix_of"), F.col("source").alias("_mix_in"), F.col("size").alias("_mix_long")).agg(
+        F.max("rounds").alias("_mix_rounds"), F.max("first").alias("_mix_first")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & F.col("source").cast("string").eqNullSafe(F.col("in"))
-    joined = docs.join(taken, same & (word_count(F.col("text").cast("string")) == F.col("long")))
-    whole = F.array_repeat(F.lit(0).cast("long"), F.when(F.col("long") == 0, 1).otherwise(F.col("rounds")).cast("int"))
-    last = F.when(F.col("first") == 0, F.array().cast("array<long>")).when(F.col("first") == F.col("long"), F.array(F.lit(0).cast("long")))
-    rows = joined.select(*docs.columns, F.explode(F.concat(whole, last.otherwise(F.array("first")))).alias("keep_words"))
-    return rows.where("keep_words = 0").drop("keep_words").unionByName(rows.where("keep_words > 0").mapInPandas(cut, docs.schema))
+    same = F.col("doc_id").eqNullSafe(F.col("_mix_of")) & F.col("source").cast("string").eqNullSafe(F.col("_mix_in"))
+    joined = docs.join(taken, same & (word_count(F.col("text").cast("string")) == F.col("_mix_long")))
+    whole = F.array_repeat(F.lit(0).cast("long"), F.when(F.col("_mix_long") == 0, 1).otherwise(F.col("_mix_rounds")).cast("int"))
+    last = F.when(F.col("_mix_first") == 0, F.array().cast("array<long>")).when(F.col("_mix_first") == F.col("_mix_long"), F.array(F.lit(0).cast("long")))
+    rows = joined.select(*docs.columns, F.explode(F.concat(whole, last.otherwise(F.array("_mix_first")))).alias("_mix_words"))
+    return rows.where("_mix_words = 0").drop("_mix_words").unionByName(rows.where("_mix_words > 0").mapInPandas(cut, docs.schema))

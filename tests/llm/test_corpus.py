@@ -352,3 +352,13 @@ def test_only_headings_of_a_header_are_text():
 @pytest.mark.parametrize("odd", ["<![foo[bar]]>", "<![if x]>", "<![CDATA[x", "<!", "<![", "<!-- x", "</", "<?", "&#xFFFFFFFF;", "<a b='"])
 def test_broken_markup_never_ends_the_job(odd):
     assert main_text.main_text(f"<p>Some text.</p>{odd}").startswith("Some text.")
+
+
+def test_mix_copies_keep_columns_of_any_name(spark):
+    rows = [(i, "a b c d e f g h " * 4, f"s{i % 2}", "x", 1, 2, "y", 3) for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, `first` string, rounds int, `of` int, `in` string, `long` int")
+    mix = mixing.mixed(table, jobs.repeating_weights)
+    copies = mixing.copies(table, mix)
+    assert copies.columns == table.columns
+    assert copies.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == mix.agg(F.sum("taken")).first()[0]
+    assert {(r["first"], r["rounds"], r["of"], r["in"], r["long"]) for r in copies.collect()} == {("x", 1, 2, "y", 3)}

@@ -10,11 +10,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import archives, fingerprints, jobs, main_text, mixing, packing, passages, quality, shards, simhash, vectors
+from ledgerlens.llm import archives, blocks, fingerprints, jobs, main_text, mixing, packing, passages, quality, shards, simhash, vectors
 from ledgerlens.llm.components import components
 from pyspark.sql import functions as F
 
@@ -362,3 +363,25 @@ def test_mix_copies_keep_columns_of_any_name(spark):
     assert copies.columns == table.columns
     assert copies.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == mix.agg(F.sum("taken")).first()[0]
     assert {(r["first"], r["rounds"], r["of"], r["in"], r["long"]) for r in copies.collect()} == {("x", 1, 2, "y", 3)}
+
+
+def test_a_passage_in_very_many_documents_is_found_in_each(spark):
+    """More copies than a task sends to the block of a run, and a run that one document alone repeats as often."""
+    rng = random.Random(12)
+    shared, line = words(rng, 60, 10**6), words(rng, 3, 10**6)
+    texts = [" ".join(words(rng, 9, 10**6) + shared + words(rng, 9, 10**6)) for _ in range(70)]
+    texts += [" ".join(words(rng, 9, 10**6) + line * 40 + words(rng, 9, 10**6)) for _ in range(2)]
+    found = covered(spark, texts)
+    assert set(found) == {*range(1, 70), 71}
+    assert all(set(range(9, 69)) <= found[i] for i in range(1, 70)) and set(range(9, 129)) <= found[71]
+
+
+def test_blocks_come_back_whole():
+    rng = np.random.default_rng(1)
+    block, a, b = rng.integers(0, 9, 500), rng.integers(-(2**62), 2**62, 500), rng.integers(0, 99, 500).astype(np.int32)
+    parts = [blocks.dealt(block[x], [a[x], b[x]]) for x in (slice(0, 200), slice(200, 200), slice(200, 500))]
+    rows = sorted((r for p in parts for r in p.to_pylist()), key=lambda r: r["block"])
+    found = list(blocks.gathered([pa.RecordBatch.from_pylist(rows, schema=parts[0].schema)], [np.int64, np.int32]))
+    assert len(found) == len(set(block.tolist()))
+    for key, columns in zip(sorted(set(block.tolist())), found):
+        assert np.array_equal(columns[0], a[block == key]) and np.array_equal(columns[1], b[block == key])

@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import credentials, periodic, resampling
 
@@ -138,6 +139,12 @@ def test_credentials_are_found_whole(spark):
     assert rows[4].guess_bits is None and rows[5].spans == [] and rows[2].guess_bits > 40
 
 
+def test_written_spans_hold_the_name_that_a_secret_is_given_to(spark):
+    texts = [(1, 'é api_key = "' + "0f" * 12 + '" and pwd=x9$Kq!v2Lm')]  # made up for this test
+    spans = credentials.found(frame(spark, texts), WORDS).select(credentials.written_out(F.col("spans"))).first()[0]
+    assert spans == "assign:2:37,hex:13:37,guess:47:57"
+
+
 def test_word_bits_count_all_texts_but_not_the_values(spark):
     texts = [(i, "Some words, some more") for i in range(50)] + [(99, "password=hidden password=hidden"), (100, None)]
     bits = credentials.word_bits(frame(spark, texts), 0.01)

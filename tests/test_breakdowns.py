@@ -151,3 +151,11 @@ def test_broken_markup_is_read_in_one_pass():
 def test_rows_of_nested_tables_belong_to_both():
     doc = Document("<table><tr><td>a<table><tr><td> b </td><th>c</th></tr></table></td></tr></table>")
     assert doc.grid(0) == [["abc", "b", "c"], ["b", "c"]] and doc.grid(1) == [["b", "c"]]
+
+
+def test_causes_start_from_stored_breakdown_rows(spark, scratch):
+    """The located tables are taken apart once, not again for each sum."""
+    causes = jobs.reconciliation_failure_causes(spark, landed_tables(spark, scratch))
+    assert causes.count() == 0
+    read = {url.split("/")[-2] for url in causes.inputFiles()}
+    assert "breakdowns" in read and "located_tables" not in read

@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from ledgerlens.llm import archives, blocks, fingerprints, jobs, main_text, mixing, packing, passages, quality, shards, simhash, vectors
+from ledgerlens.llm import archives, blocks, fingerprints, jobs, main_text, mixing, packing, passages, quality, shards, simhash, storage, vectors
 from ledgerlens.llm.components import components
 from pyspark.sql import functions as F
 
@@ -376,6 +376,18 @@ def test_a_passage_in_very_many_documents_is_found_in_each(spark):
     assert all(set(range(9, 69)) <= found[i] for i in range(1, 70)) and set(range(9, 129)) <= found[71]
 
 
+def test_staged_functions_get_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows], "size": [batch.nbytes]})
+
+    before = spark.conf.get(storage.BATCH_BYTES)
+    texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    found = storage.staged(texts.mapInArrow(sizes, "n long, size long"), "sizes", 1_000_000).collect()
+    assert sum(r.n for r in found) == 60 and max(r.size for r in found) < 1_200_000
+    assert spark.conf.get(storage.BATCH_BYTES) == before
+
+
 def test_blocks_come_back_whole():
     rng = np.random.default_rng(1)
     block, a, b = rng.integers(0, 9, 500), rng.integers(-(2**62), 2**62, 500), rng.integers(0, 99, 500).astype(np.int32)

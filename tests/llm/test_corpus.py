@@ -162,6 +162,32 @@ def test_passages_with_every_fifth_word_replaced_are_found(spark):
     assert covered(spark, texts) == {1: set(range(40, 139))}
 
 
+def test_edited_passages_are_found_whose_parts_come_first_elsewhere(spark):
+    rng = random.Random(12)
+    fill = lambda n: words(rng, n, 10**6)
+    shared = fill(60)
+    texts = [" ".join(fill(30) + shared[i : i + 14] + fill(30)) for i in range(0, 58, 10)]
+    texts += [" ".join(fill(n) + [f"{n}" if i % 10 == n % 10 else w for i, w in enumerate(shared)] + fill(n)) for n in (34, 48)]
+    assert covered(spark, texts) == {7: set(range(48, 108))}
+
+
+def test_two_edited_passages_of_one_pair_are_both_found(spark):
+    rng = random.Random(13)
+    fill = lambda n: words(rng, n, 10**6)
+    one, two = fill(60), fill(60)
+    edited = lambda shared: ["x" if i % 10 == 5 else w for i, w in enumerate(shared)]
+    texts = [" ".join(fill(20) + one + fill(40) + two + fill(20)), " ".join(fill(20) + edited(one) + fill(40) + edited(two) + fill(20))]
+    assert covered(spark, texts) == {1: set(range(20, 80)) | set(range(120, 180))}
+
+
+def test_seeds_of_a_common_line_alone_have_too_little_company():
+    word = np.concatenate([np.arange(11), np.arange(11), np.arange(0, 60, 2)])
+    ids = np.repeat([1, 2, 3], [11, 11, 30])
+    company = passages.in_company(ids, word, np.arange(52))
+    assert company.tolist() == [*range(10, -1, -1), *range(10, -1, -1), *range(29, -1, -1)]
+    assert company[:22].max() < passages.LEAST_SEEDS - passages.RAREST
+
+
 def test_common_words_equal_the_textbook_count():
     rng = random.Random(4)
     for _ in range(40):

@@ -169,6 +169,8 @@ def test_edited_passages_are_found_whose_parts_come_first_elsewhere(spark):
     texts = [" ".join(fill(30) + shared[i : i + 14] + fill(30)) for i in range(0, 58, 10)]
     texts += [" ".join(fill(n) + [f"{n}" if i % 10 == n % 10 else w for i, w in enumerate(shared)] + fill(n)) for n in (34, 48)]
     assert covered(spark, texts) == {7: set(range(48, 108))}
+    left = {r.doc_id: r.text for r in passages.without_repeats(frame(spark, [(i, text, None) for i, text in enumerate(texts)])).collect()}
+    assert left == {i: text for i, text in enumerate(texts[:7])} | {7: " ".join(texts[7].split()[:48]) + " \n " + " ".join(texts[7].split()[108:])}
 
 
 def test_two_edited_passages_of_one_pair_are_both_found(spark):

@@ -416,6 +416,14 @@ def test_staged_functions_get_small_batches(spark):
     assert spark.conf.get(storage.BATCH_BYTES) == before
 
 
+def test_no_task_gets_many_blocks(spark):
+    parts = spark.range(300).selectExpr("id % 60 as block", "array(cast('x' as binary)) as numbers")
+    tasks = blocks.together(parts, 60).rdd.mapPartitions(lambda rows: [[r.block for r in rows]]).collect()
+    assert sorted(b for task in tasks for b in task) == sorted(i % 60 for i in range(300))
+    assert all(len(set(task)) <= blocks.BLOCKS_A_TASK and task == sorted(task) for task in tasks)
+    assert sum(len(set(task)) for task in tasks) == 60
+
+
 def test_blocks_come_back_whole():
     rng = np.random.default_rng(1)
     block, a, b = rng.integers(0, 9, 500), rng.integers(-(2**62), 2**62, 500), rng.integers(0, 99, 500).astype(np.int32)
